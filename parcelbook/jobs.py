@@ -9,14 +9,23 @@ session's checkpoint directory and return the tables read back.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from parcelbook.functions import json_fields as J
 from parcelbook.operators import facts as X
+from parcelbook.operators import incremental as I
 from parcelbook.operators import ledger as L
+from parcelbook.operators import quality as Q
+from parcelbook.operators import reports as R
 from parcelbook.operators import staging as S
 from parcelbook.operators.star import StarSchema
+from parcelbook.plans.storage import fresh_folder
+from parcelbook.plans.warehouse import Warehouse
 from parcelbook.sources import feeds
+from parcelbook.streaming import feeds as SF
 
 
 def star(spark: SparkSession, tables_dir: str) -> StarSchema:
@@ -118,3 +127,297 @@ def courier_month_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
 def delivery_month_window(spark: SparkSession, tables_dir: str) -> DataFrame:
     return L.delivery_month_window(star(spark, tables_dir).facts)
 
+# -- incremental helpers ---------------------------------------------------
+
+DEFAULT_SPLIT_TIME = dt.datetime(2024, 1, 1)
+
+
+def cursor_state(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return I.cursor_state(feeds.cursor_log(spark, tables_dir))
+
+
+def incremental_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Delivery feed rows after the saved staging cursor."""
+    cursor = I.position(feeds.cursor_log(spark, tables_dir), I.STG, I.DELIVERIES_OFFSET)
+    return I.after_cursor(feeds.delivery_feed(spark, tables_dir), cursor)
+
+
+def new_keys_only(spark: SparkSession, tables_dir: str, t: dt.datetime = DEFAULT_SPLIT_TIME) -> DataFrame:
+    return I.batch_new_keys(feeds.delivery_feed(spark, tables_dir), t)
+
+
+def surrogate_keys(spark: SparkSession, tables_dir: str, stored_max: int = 0) -> DataFrame:
+    rows = star(spark, tables_dir).addresses.select("address", F.col("id").alias("first_seen"))
+    return I.surrogate_keys(rows, "first_seen", stored_max).select("address", "first_seen", "id")
+
+
+def bounded_batch(spark: SparkSession, tables_dir: str, cursor: int = 0, n: int = 1000) -> DataFrame:
+    return I.bounded_batch(_staged_columns(S.stage_deliveries(feeds.delivery_feed(spark, tables_dir))), cursor, n)
+
+
+def load_statistics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return I.load_statistics(feeds.courier_feed(spark, tables_dir), "_id", "couriers").unionByName(
+        I.load_statistics(feeds.delivery_feed(spark, tables_dir), "order_id", "deliveries")
+    )
+
+
+# -- audits ----------------------------------------------------------------
+
+def validate_delivery_payloads(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return Q.validate_delivery_payloads(feeds.delivery_feed(spark, tables_dir))
+
+
+def validate_courier_payloads(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return Q.validate_courier_payloads(feeds.courier_feed(spark, tables_dir))
+
+
+def foreign_key_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return Q.foreign_key_check(feeds.settled_ledger(spark, tables_dir), star(spark, tables_dir).couriers)
+
+
+def key_constraint_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return Q.key_constraint_check(feeds.settled_ledger(spark, tables_dir))
+
+
+def ledger_arithmetic_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return Q.ledger_arithmetic_check(feeds.settled_ledger(spark, tables_dir))
+
+
+def payload_schema_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return Q.payload_schema_drift(feeds.courier_feed(spark, tables_dir), feeds.delivery_feed(spark, tables_dir))
+
+
+def feed_duplicate_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return Q.feed_duplicate_pages(feeds.courier_feed(spark, tables_dir), feeds.delivery_feed(spark, tables_dir))
+
+
+def canonical_json(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Courier payloads as canonical JSON text (sorted keys, no spaces)."""
+    rows = S.classify(feeds.courier_feed(spark, tables_dir), "_id").where(
+        F.col("reason").isNull() | (F.col("reason") == S.MISSING_KEY)
+    )
+    return rows.select("seq", J.canonical(J.parse(F.col("payload"))).alias("canonical")).dropDuplicates(["seq"])
+
+
+# -- reports ---------------------------------------------------------------
+
+def courier_renames(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return R.courier_renames(feeds.courier_feed(spark, tables_dir))
+
+
+def repeated_order_deliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return R.repeated_order_deliveries(feeds.delivery_feed(spark, tables_dir))
+
+
+def shared_delivery_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return R.shared_delivery_ids(star(spark, tables_dir).parsed)
+
+
+def late_arrivals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return R.late_arrivals(star(spark, tables_dir).parsed)
+
+
+def orphan_courier_deliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    s = star(spark, tables_dir)
+    return R.orphan_courier_deliveries(s.parsed, s.couriers)
+
+
+def courier_late_arrival(spark: SparkSession, tables_dir: str) -> DataFrame:
+    s = star(spark, tables_dir)
+    return R.courier_late_arrival(s.parsed, s.couriers, s.staged_couriers)
+
+
+def new_addresses_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return R.new_addresses_by_month(star(spark, tables_dir).parsed)
+
+
+def address_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return R.address_variants(star(spark, tables_dir).addresses)
+
+
+def late_share_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return R.late_share_by_month(star(spark, tables_dir).facts_with_arrival)
+
+
+def rating_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return R.rating_histogram(star(spark, tables_dir).facts)
+
+
+def approx_distinct_addresses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return R.approx_distinct_addresses(star(spark, tables_dir).facts)
+
+
+def delivery_time_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return R.delivery_time_quantiles(star(spark, tables_dir).facts)
+
+
+def approx_hot_addresses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    s = star(spark, tables_dir)
+    return R.hot_addresses(s.facts, s.addresses)
+
+
+def address_delivery_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    s = star(spark, tables_dir)
+    return R.address_delivery_counts(s.facts, s.addresses)
+
+
+def _full_ledger(spark: SparkSession, tables_dir: str) -> DataFrame:
+    s = star(spark, tables_dir)
+    return L.all_months(s.facts, s.couriers)
+
+
+def tier_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
+    s = star(spark, tables_dir)
+    return R.tier_distribution(L.courier_month_stats(s.facts), L.all_months(s.facts, s.couriers))
+
+
+def top_couriers_by_reward(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return R.top_couriers_by_reward(_full_ledger(spark, tables_dir))
+
+
+def courier_year_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return R.courier_year_summary(_full_ledger(spark, tables_dir))
+
+
+def reward_month_change(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return R.reward_month_change(_full_ledger(spark, tables_dir))
+
+
+def ledger_restatement_diff(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return R.restatement_diff(feeds.settled_ledger(spark, tables_dir), _full_ledger(spark, tables_dir))
+
+
+def _restated_months(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored months with a fact landed after the month's latest settlement."""
+    settled = (
+        feeds.settled_ledger(spark, tables_dir)
+        .groupBy("settlement_year", "settlement_month")
+        .agg(F.max("settled_at").alias("last_settled"))
+    )
+    late = L.with_period(star(spark, tables_dir).facts_with_arrival).join(
+        settled, ["settlement_year", "settlement_month"]
+    ).where(F.col("fetched_at") > F.col("last_settled"))
+    return late.select("settlement_year", "settlement_month").distinct()
+
+
+# -- jobs that write -------------------------------------------------------
+
+def _warehouse(spark: SparkSession, label: str) -> Warehouse:
+    return Warehouse(spark, fresh_folder(spark, label))
+
+
+def warehouse_build(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Build the whole warehouse from both feeds; return the ledger table."""
+    wh = _warehouse(spark, "warehouse")
+    wh.run(feeds.courier_feed(spark, tables_dir), feeds.delivery_feed(spark, tables_dir))
+    return wh.ledger()
+
+
+def staging_run(spark: SparkSession, tables_dir: str) -> DataFrame:
+    wh = _warehouse(spark, "staging")
+    wh.staging_run(feeds.courier_feed(spark, tables_dir), feeds.delivery_feed(spark, tables_dir))
+    return wh.staged_tables()
+
+
+def star_schema_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    wh = _warehouse(spark, "star")
+    wh.staging_run(feeds.courier_feed(spark, tables_dir), feeds.delivery_feed(spark, tables_dir))
+    wh.star_schema_load()
+    return wh.facts()
+
+
+def replay_noop(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Build, snapshot every table, run again over the same feeds, and report
+    rows added and removed per table (all zero when the rerun is a no-op)."""
+    wh = _warehouse(spark, "replay")
+    cf, dfeed = feeds.courier_feed(spark, tables_dir), feeds.delivery_feed(spark, tables_dir)
+    wh.run(cf, dfeed)
+    return wh.replay_changes(cf, dfeed)
+
+
+def month_overwrite(spark: SparkSession, tables_dir: str, year: int | None = None, month: int | None = None) -> DataFrame:
+    """Load the stored ledger, replace one month with a fresh settlement
+    (default: the latest stored month), return the table afterwards."""
+    stored = feeds.settled_ledger(spark, tables_dir)
+    if year is None or month is None:
+        row = stored.agg(F.max(F.struct("settlement_year", "settlement_month")).alias("m")).first()["m"]
+        year, month = row[0], row[1]
+    wh = _warehouse(spark, "ledger")
+    wh.load_ledger(stored)
+    s = star(spark, tables_dir)
+    wh.overwrite_months(L.courier_ledger(s.facts, s.couriers, year, month), [(year, month)])
+    return wh.ledger()
+
+
+def month_restatement(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Re-settle the stored months that received deliveries after they were
+    settled; write them over the stored ledger and return their rows."""
+    months = [(r[0], r[1]) for r in _restated_months(spark, tables_dir).collect()]
+    wh = _warehouse(spark, "restatement")
+    wh.load_ledger(feeds.settled_ledger(spark, tables_dir))
+    s = star(spark, tables_dir)
+    fresh = L.all_months(s.facts, s.couriers)
+    if months:
+        keys = spark.createDataFrame(months, "settlement_year int, settlement_month int")
+        fresh = fresh.join(keys, ["settlement_year", "settlement_month"], "left_semi")
+    else:
+        fresh = fresh.limit(0)
+    wh.overwrite_months(fresh, months)
+    ledger = wh.ledger()
+    if not months:
+        return ledger.limit(0)
+    keys = spark.createDataFrame(months, "settlement_year int, settlement_month int")
+    return ledger.join(keys, ["settlement_year", "settlement_month"], "left_semi").select(*L.LEDGER_COLUMNS)
+
+
+def insert_if_absent(spark: SparkSession, tables_dir: str, t: dt.datetime = DEFAULT_SPLIT_TIME) -> DataFrame:
+    """Stage the rows landed up to t, append the later rows twice; the second
+    append adds nothing. Returns the staging table."""
+    before, after = I.split_at(feeds.delivery_feed(spark, tables_dir), t)
+    wh = _warehouse(spark, "append")
+    wh.stage_batch(before, "deliveries")
+    wh.stage_batch(after, "deliveries")
+    wh.stage_batch(after, "deliveries")
+    return _staged_columns(wh.read("stg_deliveries"))
+
+
+def resume_from_saved_cursor(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stage deliveries up to the saved staging cursor, adopt that cursor,
+    then continue from it; returns the rows the continuing run added."""
+    delivery = feeds.delivery_feed(spark, tables_dir)
+    wh = _warehouse(spark, "resume")
+    cursor = wh.import_cursor(feeds.cursor_log(spark, tables_dir), (I.STG, I.DELIVERIES_OFFSET))
+    wh.stage_batch(delivery.where(F.col("seq") <= cursor), "deliveries")
+    wh.save_cursors({(I.STG, I.DELIVERIES_OFFSET): cursor})
+    wh.stage_feed(delivery, "deliveries")
+    return _staged_columns(wh.read("stg_deliveries").where(F.col("id") > cursor))
+
+
+def stream_staging(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stream both feeds into staging; returns the staged deliveries."""
+    wh = _warehouse(spark, "stream-staging")
+    for which, name in (("couriers", feeds.COURIER_FEED), ("deliveries", feeds.DELIVERY_FEED)):
+        q = SF.stage_stream(wh, SF.feed_stream(spark, feeds.table_path(tables_dir, name)), which, wh.path("_streams"))
+        q.awaitTermination()
+    return _staged_columns(wh.read("stg_deliveries"))
+
+
+def _star_stream(spark: SparkSession, tables_dir: str, settle: bool) -> Warehouse:
+    wh = _warehouse(spark, "stream-ledger" if settle else "stream-star")
+    q = SF.star_stream(
+        wh,
+        SF.feed_stream(spark, feeds.table_path(tables_dir, feeds.COURIER_FEED)),
+        SF.feed_stream(spark, feeds.table_path(tables_dir, feeds.DELIVERY_FEED)),
+        wh.path("_streams"),
+        settle=settle,
+    )
+    q.awaitTermination()
+    return wh
+
+
+def stream_star_schema(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _star_stream(spark, tables_dir, settle=False).facts()
+
+
+def stream_ledger(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _star_stream(spark, tables_dir, settle=True).ledger()

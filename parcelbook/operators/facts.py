@@ -35,9 +35,10 @@ CANDIDATE_COLUMNS = [
 ]
 
 
-def candidates(parsed: DataFrame) -> DataFrame:
-    """Delivery-dimension rows with their staged row's keys and order fields."""
-    return D.delivery_winners(parsed).select(*CANDIDATE_COLUMNS)
+def candidates(parsed: DataFrame, keep: list[str] | None = None) -> DataFrame:
+    """Delivery-dimension rows with their staged row's keys and order fields
+    (plus any ``keep`` columns of the staged row)."""
+    return D.delivery_winners(parsed).select(*CANDIDATE_COLUMNS, *(keep or []))
 
 
 def resolve(
@@ -63,8 +64,8 @@ def is_resolved() -> F.Column:
     return F.col("order_ref").isNotNull() & F.col("courier_ref").isNotNull() & F.col("address_ref").isNotNull()
 
 
-def to_facts(resolved: DataFrame) -> DataFrame:
-    """Resolved candidates as fact rows."""
+def to_facts(resolved: DataFrame, keep: list[str] | None = None) -> DataFrame:
+    """Resolved candidates as fact rows (plus any ``keep`` columns)."""
     return resolved.where(is_resolved()).select(
         "id",
         F.col("order_ref").alias("order_id"),
@@ -75,6 +76,7 @@ def to_facts(resolved: DataFrame) -> DataFrame:
         "rate",
         "sum",
         "tip_sum",
+        *(keep or []),
     )
 
 

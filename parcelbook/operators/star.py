@@ -54,12 +54,17 @@ class StarSchema:
 
     @cached_property
     def resolved(self) -> DataFrame:
-        return X.resolve(X.candidates(self.parsed), self.couriers, self.addresses, self.hot_share)
+        return X.resolve(X.candidates(self.parsed, keep=["fetched_at"]), self.couriers, self.addresses, self.hot_share)
 
     @cached_property
     def facts(self) -> DataFrame:
         return X.to_facts(self.resolved)
 
+    @cached_property
+    def facts_with_arrival(self) -> DataFrame:
+        """Facts with the landing time of their staged delivery row."""
+        return X.to_facts(self.resolved, keep=["fetched_at"])
+
     @cached_property
     def held(self) -> DataFrame:
         return X.to_held(self.resolved)
