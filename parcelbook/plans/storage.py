@@ -1,13 +1,15 @@
 """Where jobs keep their tables.
 
 On a cluster the session names a shared folder in ``spark.checkpoint.dir``;
-jobs create a fresh sub-folder there for each warehouse they build. A
-machine-local folder is never chosen here: when the setting is missing the
-caller must set one (tests do).
+jobs create a fresh sub-folder there for each warehouse they build. Only a
+session running in local mode, where the machine's disk is the whole
+cluster's disk, gets a new temporary folder when the setting is missing;
+on a cluster a missing setting is an error.
 """
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -23,6 +25,9 @@ def checkpoint_root(spark: SparkSession) -> str:
         if root:
             spark.sparkContext.setCheckpointDir(root)
             root = spark.sparkContext.getCheckpointDir()
+    if not root and spark.sparkContext.master.startswith("local"):
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="parcelbook-"))
+        root = spark.sparkContext.getCheckpointDir()
     if not root:
         raise RuntimeError(
             "No shared folder for job outputs: set spark.checkpoint.dir "
