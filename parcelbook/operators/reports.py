@@ -12,6 +12,7 @@ import unicodedata
 import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from parcelbook.functions import calendar as C
 from parcelbook.functions import json_fields as J
@@ -142,7 +143,7 @@ def new_addresses_by_month(parsed: DataFrame) -> DataFrame:
     )
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(StringType())
 def fold_address(text: pd.Series) -> pd.Series:
     """NFC form, outer white space removed, inner runs collapsed to one space."""
     return text.map(lambda s: None if s is None else " ".join(unicodedata.normalize("NFC", s).split()))
