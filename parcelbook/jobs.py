@@ -94,9 +94,10 @@ def late_dimension_gate(spark: SparkSession, tables_dir: str, batch_size: int =
 
 
 def month_filter(spark: SparkSession, tables_dir: str, year: int | None = None, month: int | None = None) -> DataFrame:
+    """Facts ordered in one month (default: the month of the newest order)."""
     facts = star(spark, tables_dir).facts
     if year is None or month is None:
-        year, month = L.latest_month(facts)
+        return L.in_latest_month(facts)
     return L.month_filter(facts, year, month)
 
 
@@ -111,7 +112,7 @@ def courier_ledger(spark: SparkSession, tables_dir: str, year: int | None = None
     """One month's settlement (default: the month of the newest order)."""
     s = star(spark, tables_dir)
     if year is None or month is None:
-        year, month = L.latest_month(s.facts)
+        return L.in_latest_month(L.all_months(s.facts, s.couriers))
     return L.courier_ledger(s.facts, s.couriers, year, month)
 
 

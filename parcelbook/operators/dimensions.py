@@ -22,9 +22,8 @@ def _errors(*checks: tuple[str, F.Column]) -> F.Column:
 def courier_rows(staged_couriers: DataFrame) -> DataFrame:
     """Staged couriers with the name typed: id, courier_id, name."""
     v = F.col("_v")
-    return staged_couriers.select(
-        "id", "object_key", J.parse(F.col("object_value")).alias("_v")
-    ).select("id", F.col("object_key").alias("courier_id"), J.text(v, "name").alias("name"))
+    parsed = J.with_parsed(staged_couriers.select("id", "object_key", "object_value"), "object_value")
+    return parsed.select("id", F.col("object_key").alias("courier_id"), J.text(v, "name").alias("name"))
 
 
 def dim_couriers(staged_couriers: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ a backfill scans the facts once; its rows equal settling each month alone.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from parcelbook.functions import calendar as C
@@ -140,5 +140,13 @@ def latest_month(facts: DataFrame) -> MonthT | None:
     return row["m"].year, row["m"].month
 
 
-def reward_window() -> Window:
-    return Window.partitionBy("courier_id").orderBy("settlement_year", "settlement_month")
+def in_latest_month(df: DataFrame) -> DataFrame:
+    """Rows of the newest month present: ledger rows by settlement month, or
+    facts by order month. The newest month is a one-row aggregate joined
+    back on the month columns, so the input is computed in one plan."""
+    periods = df if "settlement_year" in df.columns else with_period(df)
+    newest = periods.agg(F.max(F.struct("settlement_year", "settlement_month")).alias("_m")).select(
+        F.col("_m.settlement_year").alias("settlement_year"), F.col("_m.settlement_month").alias("settlement_month")
+    )
+    out = periods.join(F.broadcast(newest), ["settlement_year", "settlement_month"], "left_semi")
+    return out.select(*df.columns)

@@ -20,7 +20,7 @@ _MONEY_FIELDS = ["sum", "tip_sum"]
 
 
 def _faults(feed: DataFrame, checks: dict[str, F.Column], key_name: str, key_field: str) -> DataFrame:
-    parsed = feed.select("seq", "payload", J.parse(F.col("payload")).alias("_v"))
+    parsed = J.with_parsed(feed.select("seq", "payload"), "payload")
     v = F.col("_v")
     is_obj = J.is_object(F.col("payload"), v)
     found = F.array_sort(F.array_compact(F.array(*[F.when(bad, F.lit(name)) for name, bad in checks.items()])))
@@ -118,7 +118,7 @@ def ledger_arithmetic_check(ledger: DataFrame, tariff=T.DEFAULT_TARIFF) -> DataF
 def payload_fields(feed: DataFrame, feed_name: str, known: list[str]) -> DataFrame:
     """Per top-level field of parsable payloads (one per seq): present, nulls, known."""
     objs = (
-        feed.select("seq", "payload", J.parse(F.col("payload")).alias("_v"))
+        J.with_parsed(feed.select("seq", "payload"), "payload")
         .where(J.is_object(F.col("payload"), F.col("_v")))
         .select("seq", F.from_json("payload", "map<string,string>").alias("_m"))
     )

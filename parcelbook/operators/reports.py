@@ -27,8 +27,8 @@ from parcelbook.operators.ledger import with_period
 def courier_renames(courier_feed: DataFrame) -> DataFrame:
     """Later payloads of a courier whose name differs from its first one."""
     rows = S.classify(courier_feed, "_id").where(F.col("reason").isNull())
-    named = rows.select(
-        "seq", F.col("object_key").alias("courier_key"), J.text(J.parse(F.col("payload")), "name").alias("name")
+    named = J.with_parsed(rows.select("seq", "object_key", "payload"), "payload").select(
+        "seq", F.col("object_key").alias("courier_key"), J.text(F.col("_v"), "name").alias("name")
     )
     first = first_per_key(named, "courier_key", "seq").select(
         "courier_key", F.col("seq").alias("first_seq"), F.col("name").alias("first_name")
@@ -44,8 +44,8 @@ def courier_renames(courier_feed: DataFrame) -> DataFrame:
 def repeated_order_deliveries(delivery_feed: DataFrame) -> DataFrame:
     """Rows dropped at staging because their order arrived earlier."""
     rows = S.classify(delivery_feed, "order_id").where(F.col("reason").isNull())
-    keyed = rows.select(
-        "seq", F.col("object_key").alias("order_key"), J.text(J.parse(F.col("payload")), "delivery_id").alias("delivery_id")
+    keyed = J.with_parsed(rows.select("seq", "object_key", "payload"), "payload").select(
+        "seq", F.col("object_key").alias("order_key"), J.text(F.col("_v"), "delivery_id").alias("delivery_id")
     )
     kept = first_per_key(keyed, "order_key", "seq").select(
         "order_key", F.col("seq").alias("kept_seq"), F.col("delivery_id").alias("kept_delivery_id")

@@ -23,7 +23,7 @@ MISSING_KEY = "missing_key"
 def classify(feed: DataFrame, key_field: str) -> DataFrame:
     """Feed rows with their staging key and a quarantine reason (null when
     stageable). Columns: seq, fetched_at, payload, object_key, reason."""
-    parsed = feed.select("seq", "fetched_at", "payload", J.parse(F.col("payload")).alias("_v"))
+    parsed = J.with_parsed(feed.select("seq", "fetched_at", "payload"), "payload")
     v = F.col("_v")
     is_obj = J.is_object(F.col("payload"), v)
     key = J.text(v, key_field)
@@ -73,9 +73,7 @@ def parse_deliveries(staged: DataFrame) -> DataFrame:
     """
     extra = [c for c in staged.columns if c not in ("id", "object_key", "object_value")]
     v = F.col("_v")
-    typed = staged.select(
-        "id", "object_key", *extra, J.parse(F.col("object_value")).alias("_v")
-    ).select(
+    typed = J.with_parsed(staged.select("id", "object_key", "object_value", *extra), "object_value").select(
         "id",
         *extra,
         F.col("object_key").alias("order_id"),
