@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parcelbook.functions import json_fields as J
+from parcelbook.operators import dimensions as D
 from parcelbook.operators import facts as X
 from parcelbook.operators import incremental as I
 from parcelbook.operators import ledger as L
@@ -422,3 +423,34 @@ def stream_star_schema(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def stream_ledger(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _star_stream(spark, tables_dir, settle=True).ledger()
+
+
+# -- load reports ----------------------------------------------------------
+
+def held_deliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Deliveries waiting for their order, courier or address, with what each lacks."""
+    return star(spark, tables_dir).held
+
+
+def quarantined_payloads(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Feed rows that cannot be staged: feed, seq, reason."""
+    c = S.quarantine(feeds.courier_feed(spark, tables_dir), "_id").select(F.lit("couriers").alias("feed"), "seq", "reason")
+    d = S.quarantine(feeds.delivery_feed(spark, tables_dir), "order_id").select(
+        F.lit("deliveries").alias("feed"), "seq", "reason"
+    )
+    return c.unionByName(d)
+
+
+def invalid_staged_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Staged rows a dimension rejects: table_name, id, errors."""
+    s = star(spark, tables_dir)
+    parts = [
+        ("couriers", D.invalid_couriers(s.staged_couriers)),
+        ("orders", D.invalid_orders(s.parsed)),
+        ("deliveries", D.invalid_deliveries(s.parsed)),
+    ]
+    out = None
+    for name, df in parts:
+        df = df.select(F.lit(name).alias("table_name"), "id", "errors")
+        out = df if out is None else out.unionByName(df)
+    return out
