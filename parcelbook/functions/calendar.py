@@ -68,3 +68,21 @@ def settlement_time(ts: Column) -> Column:
 def month_key(year: Column, month: Column) -> Column:
     """yyyymm as an integer, handy for ordering months."""
     return year * 100 + month
+
+
+def micros_between(start: Column, end: Column) -> Column:
+    """Microseconds from ``start`` to ``end`` (negative if end is earlier).
+
+    Computed from the fields of ``end - start``, which for zone-less
+    timestamps is plain wall-clock arithmetic. (``timestamp_diff`` applies
+    the session time zone, so a difference spanning a daylight-saving change
+    would be off by an hour.)"""
+    iv = end - start
+    seconds = (
+        F.extract(F.lit("DAY"), iv).cast("decimal(20,6)") * 86400
+        + F.extract(F.lit("HOUR"), iv) * 3600
+        + F.extract(F.lit("MINUTE"), iv) * 60
+        + F.extract(F.lit("SECOND"), iv)
+    )
+    return (seconds * 1_000_000).cast("bigint")
+

@@ -30,7 +30,8 @@ from parcelbook.streaming import feeds as SF
 
 
 def star(spark: SparkSession, tables_dir: str) -> StarSchema:
-    return StarSchema(feeds.courier_feed(spark, tables_dir), feeds.delivery_feed(spark, tables_dir))
+    """The star schema over the landed feeds, parsed once per job."""
+    return StarSchema(feeds.courier_feed(spark, tables_dir), feeds.delivery_feed(spark, tables_dir), materialize=True)
 
 
 def _staged_columns(df: DataFrame) -> DataFrame:

@@ -46,15 +46,19 @@ def resolve(
     couriers: DataFrame,
     addresses: DataFrame,
     hot_share: float | None = DEFAULT_HOT_SHARE,
+    hot_source: DataFrame | None = None,
 ) -> DataFrame:
     """Add order_ref, courier_ref and address_ref (null where unresolved).
 
     ``couriers``: (id, courier_id, ...); ``addresses``: (id, address).
     With ``hot_share`` set, couriers and addresses owning at least that share
-    of the candidates are joined through a bounded broadcast.
+    of the rows of ``hot_source`` (default: the candidates; any materialised
+    superset with the same key columns will do, as the list only steers the
+    join) are joined through a bounded broadcast.
     """
-    hot_c = hot_keys(cands, "courier_id", hot_share) if hot_share else None
-    hot_a = hot_keys(cands, "address", hot_share) if hot_share else None
+    source = cands if hot_source is None else hot_source
+    hot_c = hot_keys(source, "courier_id", hot_share) if hot_share else None
+    hot_a = hot_keys(source, "address", hot_share) if hot_share else None
     out = lookup(cands, couriers, "courier_id", "courier_id", "id", "courier_ref", hot_c)
     out = lookup(out, addresses, "address", "address", "id", "address_ref", hot_a)
     return out.withColumn("order_ref", F.when(F.col("order_ok"), F.col("id")))

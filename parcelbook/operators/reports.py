@@ -79,7 +79,7 @@ def shared_delivery_ids(parsed: DataFrame) -> DataFrame:
 
 def hours_between(start: F.Column, end: F.Column) -> F.Column:
     """Whole hours from start to end, rounded down (no time zone involved)."""
-    micros = F.timestamp_diff("MICROSECOND", start, end)
+    micros = C.micros_between(start, end)
     return F.floor(micros / F.lit(3_600_000_000)).cast("bigint")
 
 
@@ -193,7 +193,7 @@ def approx_distinct_addresses(facts: DataFrame, rsd: float = 0.01) -> DataFrame:
 
 
 def delivery_minutes(facts: DataFrame) -> F.Column:
-    return F.timestamp_diff("MICROSECOND", F.col("order_ts"), F.col("delivery_ts")) / F.lit(60_000_000.0)
+    return C.micros_between(F.col("order_ts"), F.col("delivery_ts")) / F.lit(60_000_000.0)
 
 
 def delivery_time_quantiles(facts: DataFrame, accuracy: int = 10_000) -> DataFrame:

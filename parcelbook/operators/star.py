@@ -14,15 +14,30 @@ from parcelbook.operators import dimensions as D
 from parcelbook.operators import facts as X
 from parcelbook.operators import staging as S
 from parcelbook.operators.joins import DEFAULT_HOT_SHARE
+from parcelbook.plans.storage import checkpoint_root
 
 
 class StarSchema:
-    """Staging, dimensions and facts derived from a courier and a delivery feed."""
-
-    def __init__(self, courier_feed: DataFrame, delivery_feed: DataFrame, hot_share: float | None = None):
+    """Staging, dimensions and facts derived from a courier and a delivery feed.
+
+    With ``materialize`` the parsed staged deliveries, which feed the address
+    dimension and the fact candidates alike, are checkpointed once into the
+    session's checkpoint folder, so the feed is scanned, staged and parsed
+    once; hot couriers and addresses are then found on that slice and
+    joined through a bounded broadcast. Without it the plan stays lazy and
+    adaptive execution handles skewed joins."""
+
+    def __init__(
+        self,
+        courier_feed: DataFrame,
+        delivery_feed: DataFrame,
+        hot_share: float | None = None,
+        materialize: bool = False,
+    ):
         self.courier_feed = courier_feed
         self.delivery_feed = delivery_feed
-        self.hot_share = hot_share
+        self.materialize = materialize
+        self.hot_share = hot_share if hot_share is not None or not materialize else DEFAULT_HOT_SHARE
 
     @cached_property
     def staged_couriers(self) -> DataFrame:
@@ -34,7 +49,11 @@ class StarSchema:
 
     @cached_property
     def parsed(self) -> DataFrame:
-        return S.parse_deliveries(self.staged_deliveries)
+        parsed = S.parse_deliveries(self.staged_deliveries)
+        if self.materialize:
+            checkpoint_root(parsed.sparkSession)
+            parsed = parsed.checkpoint(eager=True)
+        return parsed
 
     @cached_property
     def couriers(self) -> DataFrame:
@@ -54,7 +73,10 @@ class StarSchema:
 
     @cached_property
     def resolved(self) -> DataFrame:
-        return X.resolve(X.candidates(self.parsed, keep=["fetched_at"]), self.couriers, self.addresses, self.hot_share)
+        hot_source = self.parsed if self.materialize else None
+        return X.resolve(
+            X.candidates(self.parsed, keep=["fetched_at"]), self.couriers, self.addresses, self.hot_share, hot_source
+        )
 
     @cached_property
     def facts(self) -> DataFrame:
