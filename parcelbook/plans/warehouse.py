@@ -395,8 +395,11 @@ class Warehouse:
             "settled_at", F.lit(dt.datetime.now().strftime("%Y-%m-%d %H:%M:%S")).cast("timestamp_ntz")
         ).persist()
         present = {(r[0], r[1]) for r in stamped.select(*LEDGER_PARTITIONS).distinct().collect()}
+        # A ledger month holds one row per active courier, so one file per
+        # month (a shuffle of the few ledger rows) keeps the commit small.
         (
-            stamped.write.mode("overwrite")
+            stamped.repartition(*LEDGER_PARTITIONS)
+            .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy(*LEDGER_PARTITIONS)
             .parquet(self.path(table))
