@@ -59,6 +59,38 @@ def new_keys_only(batch: DataFrame, stored_keys: DataFrame, key: str = "object_k
     return batch.join(stored_keys.select(F.col(key).alias("_k")).distinct(), F.col(key) == F.col("_k"), "left_anti")
 
 
+# Distinct batch keys up to this count are broadcast to filter the stored
+# keys map-side (a 24-character key is ~50 bytes in a hash relation, so the
+# broadcast stays near 100 MB); larger batches use a shuffled anti join.
+MAX_BROADCAST_KEYS = 2_000_000
+
+
+def absent_keys(
+    batch: DataFrame,
+    stored: DataFrame,
+    key: str,
+    batch_rows: int | None = None,
+    max_broadcast_keys: int = MAX_BROADCAST_KEYS,
+) -> DataFrame:
+    """Batch rows whose ``key`` is not in ``stored`` (same column name).
+
+    A stored table grows without bound while a run's batch is usually small.
+    When the batch has at most ``max_broadcast_keys`` rows, the stored key
+    column is first reduced to the batch's keys by a broadcast semi join — a
+    filter on each scan task, no shuffle of the stored side — and the anti
+    join then runs against that small remainder. Larger batches anti-join
+    the stored keys directly, a shuffled join that adaptive execution may
+    split. ``batch_rows`` is an upper bound on the batch's rows known to the
+    caller (such as the width of an id range); without it the batch keys
+    are counted first, so the bound is always checked, never assumed."""
+    stored_keys = stored.select(F.col(key).alias("_k"))
+    batch_keys = batch.select(F.col(key).alias("_k")).where(F.col("_k").isNotNull()).distinct()
+    rows = batch_rows if batch_rows is not None else batch_keys.count()
+    if rows <= max_broadcast_keys:
+        stored_keys = stored_keys.join(F.broadcast(batch_keys), "_k", "left_semi")
+    return batch.join(stored_keys.distinct(), F.col(key) == F.col("_k"), "left_anti")
+
+
 def append_new_keys(stored: DataFrame, batch_staged: DataFrame) -> DataFrame:
     """Rows to append so the first stored row per key always wins: the
     batch's first row per key, for keys not stored yet."""

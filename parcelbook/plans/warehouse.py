@@ -180,15 +180,15 @@ class Warehouse:
         report = RunReport()
         cur = self.cursor(cursor_key)
         batch = I.after_cursor(feed, cur)
-        read_to = batch.agg(F.max("seq")).first()[0]
+        read_to, rows = batch.agg(F.max("seq"), F.count(F.lit(1))).first()
         if read_to is None:
             return report
         stored = self.read(table, STAGED_STORED)
-        new_rows = I.append_new_keys(stored, S.stage(batch, key_field))
+        new_rows = I.absent_keys(S.stage(batch, key_field), stored, "object_key", rows)
         report.appended[table] = self._written(new_rows.select(*STAGED_STORED.fieldNames()), table)
         q_table = f"quarantine_{which}"
         stored_q = self.read(q_table, SC.QUARANTINE)
-        bad = S.quarantine(batch, key_field).join(stored_q.select("seq"), "seq", "left_anti")
+        bad = I.absent_keys(S.quarantine(batch, key_field), stored_q, "seq", rows)
         report.appended[q_table] = self._written(bad.select(*SC.QUARANTINE.fieldNames()), q_table)
         if stop_before_cursor:
             raise StopBeforeCursor(table)
@@ -203,14 +203,15 @@ class Warehouse:
             "couriers": (SC.COURIER_KEY, COURIERS_STG, "stg_couriers"),
             "deliveries": (SC.DELIVERY_KEY, DELIVERIES_STG, "stg_deliveries"),
         }[which]
-        read_to = batch.agg(F.max("seq")).first()[0]
+        read_to, rows = batch.agg(F.max("seq"), F.count(F.lit(1))).first()
         if read_to is None:
             return 0
         stored = self.read(table, STAGED_STORED)
-        n = self._written(I.append_new_keys(stored, S.stage(batch, key_field)).select(*STAGED_STORED.fieldNames()), table)
+        fresh = I.absent_keys(S.stage(batch, key_field), stored, "object_key", rows)
+        n = self._written(fresh.select(*STAGED_STORED.fieldNames()), table)
         q_table = f"quarantine_{which}"
         stored_q = self.read(q_table, SC.QUARANTINE)
-        bad = S.quarantine(batch, key_field).join(stored_q.select("seq"), "seq", "left_anti")
+        bad = I.absent_keys(S.quarantine(batch, key_field), stored_q, "seq", rows)
         self._written(bad.select(*SC.QUARANTINE.fieldNames()), q_table)
         self.save_cursors({cursor_key: max(read_to, self.cursor(cursor_key))})
         return n
@@ -265,10 +266,10 @@ class Warehouse:
         if hi_c > cur[COURIERS_DDS]:
             batch = stg_c.where((F.col("id") > cur[COURIERS_DDS]) & (F.col("id") <= hi_c))
             stored = self.read("couriers", SC.COURIERS)
-            new = D.dim_couriers(batch).join(stored.select(F.col("courier_id").alias("_k")),
-                                             F.col("courier_id") == F.col("_k"), "left_anti")
+            width = hi_c - cur[COURIERS_DDS]  # ids are unique positions: a bound on the rows
+            new = I.absent_keys(D.dim_couriers(batch), stored, "courier_id", width)
             report.appended["couriers"] = self._written(new.select(*SC.COURIERS.fieldNames()), "couriers")
-            self._report_invalid("couriers", D.invalid_couriers(batch))
+            self._report_invalid("couriers", D.invalid_couriers(batch), width)
             saves[COURIERS_DDS] = hi_c
 
         lo = min(cur[ADDRESSES_DDS], cur[ORDERS_DDS], cur[DELIVERIES_DDS], cur[FACTS_DDS])
@@ -279,24 +280,24 @@ class Warehouse:
             if hi_d > cur[ADDRESSES_DDS]:
                 part = parsed.where(F.col("id") > cur[ADDRESSES_DDS])
                 stored = self.read("addresses", SC.ADDRESSES)
-                new = D.dim_addresses(part).join(stored.select(F.col("address").alias("_k")),
-                                                 F.col("address") == F.col("_k"), "left_anti")
+                new = I.absent_keys(D.dim_addresses(part), stored, "address", hi_d - cur[ADDRESSES_DDS])
                 report.appended["addresses"] = self._written(new.select("id", "address"), "addresses")
                 saves[ADDRESSES_DDS] = hi_d
             if hi_d > cur[ORDERS_DDS]:
                 part = parsed.where(F.col("id") > cur[ORDERS_DDS])
                 stored = self.read("orders", SC.ORDERS)
-                new = D.dim_orders(part).join(stored.select(F.col("id").alias("_k")), F.col("id") == F.col("_k"), "left_anti")
+                width = hi_d - cur[ORDERS_DDS]
+                new = I.absent_keys(D.dim_orders(part), stored, "id", width)
                 report.appended["orders"] = self._written(new.select(*SC.ORDERS.fieldNames()), "orders")
-                self._report_invalid("orders", D.invalid_orders(part))
+                self._report_invalid("orders", D.invalid_orders(part), width)
                 saves[ORDERS_DDS] = hi_d
             if hi_d > cur[DELIVERIES_DDS]:
                 part = parsed.where(F.col("id") > cur[DELIVERIES_DDS])
                 stored = self.read("deliveries", SC.DELIVERIES)
-                new = D.dim_deliveries(part).join(stored.select(F.col("delivery_id").alias("_k")),
-                                                  F.col("delivery_id") == F.col("_k"), "left_anti")
+                width = hi_d - cur[DELIVERIES_DDS]
+                new = I.absent_keys(D.dim_deliveries(part), stored, "delivery_id", width)
                 report.appended["deliveries"] = self._written(new.select(*SC.DELIVERIES.fieldNames()), "deliveries")
-                self._report_invalid("deliveries", D.invalid_deliveries(part))
+                self._report_invalid("deliveries", D.invalid_deliveries(part), width)
                 saves[DELIVERIES_DDS] = hi_d
             fact_report, held_folder = self._load_facts(parsed, cur[FACTS_DDS], hi_d, held)
             report.appended.update(fact_report.appended)
@@ -321,10 +322,10 @@ class Warehouse:
         parsed = S.parse_deliveries(part)
         return parsed.checkpoint(eager=True)
 
-    def _report_invalid(self, table: str, invalid: DataFrame) -> None:
+    def _report_invalid(self, table: str, invalid: DataFrame, bound: int) -> None:
         name = f"invalid_{table}"
         stored = self.read(name, SC.INVALID_ROWS)
-        self._written(invalid.join(stored.select("id"), "id", "left_anti").select("id", "errors"), name)
+        self._written(I.absent_keys(invalid, stored, "id", bound).select("id", "errors"), name)
 
     def _load_facts(self, parsed: DataFrame, fact_cursor: int, hi: int, held: DataFrame) -> tuple[RunReport, str | None]:
         """Resolve new delivery rows plus the held ones; append the facts,
@@ -336,12 +337,13 @@ class Warehouse:
         fresh = parsed.where(F.col("id") > fact_cursor).join(new_ids, "id", "left_semi")
         fresh = fresh.select(*HELD_SCHEMA.fieldNames()).checkpoint(eager=True)
         cands = fresh.unionByName(held.select(*HELD_SCHEMA.fieldNames()))
+        bound = (hi - fact_cursor) + held.count()  # ids in the range plus the held rows
         resolved = X.resolve(
             cands, self.read("couriers", SC.COURIERS), self.read("addresses", SC.ADDRESSES), self.hot_share
         ).checkpoint(eager=True)
         facts = X.to_facts(resolved)
         if self._exists("fct_deliveries"):
-            facts = facts.join(self.read("fct_deliveries").select("id"), "id", "left_anti")
+            facts = I.absent_keys(facts, self.read("fct_deliveries"), "id", bound)
         facts = facts.withColumns(
             {"order_year": C.settlement_year(F.col("order_ts")), "order_month": C.settlement_month(F.col("order_ts"))}
         )
