@@ -86,8 +86,14 @@ def resolve_fact_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def backlog_drain(spark: SparkSession, tables_dir: str, batch_size: int = 1000) -> DataFrame:
-    facts, _, _ = X.bounded_drain(star(spark, tables_dir).resolved, batch_size)
-    return facts
+    """Stage both feeds, load the dimensions, then load facts in bounded
+    batches that are held whole when any delivery lacks a dimension; returns
+    the fact table."""
+    wh = _warehouse(spark, "drain")
+    wh.staging_run(feeds.courier_feed(spark, tables_dir), feeds.delivery_feed(spark, tables_dir))
+    wh.star_schema_load(facts=False)
+    wh.drain_facts(batch_size)
+    return wh.facts()
 
 
 def late_dimension_gate(spark: SparkSession, tables_dir: str, batch_size: int = 1000) -> DataFrame:

@@ -250,9 +250,10 @@ class Warehouse:
         resolved = X.resolve(self._held(), self.read("couriers", SC.COURIERS), self.read("addresses", SC.ADDRESSES), None)
         return X.to_held(resolved)
 
-    def star_schema_load(self, stop_before_cursor: bool = False) -> RunReport:
+    def star_schema_load(self, stop_before_cursor: bool = False, facts: bool = True) -> RunReport:
         """Load the four dimensions, then the facts, from one fixed snapshot
-        of staging; save the five cursors after their data."""
+        of staging; save the five cursors after their data. With
+        ``facts=False`` only the dimensions are loaded (see ``drain_facts``)."""
         report = RunReport()
         stg_c = self.read("stg_couriers", STAGED_STORED)
         stg_d = self.read("stg_deliveries", STAGED_STORED)
@@ -272,9 +273,10 @@ class Warehouse:
             self._report_invalid("couriers", D.invalid_couriers(batch), width)
             saves[COURIERS_DDS] = hi_c
 
-        lo = min(cur[ADDRESSES_DDS], cur[ORDERS_DDS], cur[DELIVERIES_DDS], cur[FACTS_DDS])
+        dims_lo = min(cur[ADDRESSES_DDS], cur[ORDERS_DDS], cur[DELIVERIES_DDS])
+        lo = min(dims_lo, cur[FACTS_DDS]) if facts else dims_lo
         held = self._held()
-        has_held = held.limit(1).count() > 0
+        has_held = facts and held.limit(1).count() > 0
         if hi_d > lo or has_held:
             parsed = self._parsed_slice(stg_d, lo, hi_d)
             if hi_d > cur[ADDRESSES_DDS]:
@@ -299,10 +301,12 @@ class Warehouse:
                 report.appended["deliveries"] = self._written(new.select(*SC.DELIVERIES.fieldNames()), "deliveries")
                 self._report_invalid("deliveries", D.invalid_deliveries(part), width)
                 saves[DELIVERIES_DDS] = hi_d
-            fact_report, held_folder = self._load_facts(parsed, cur[FACTS_DDS], hi_d, held)
+            extra = None
+            fact_report, held_folder = (
+                self._load_facts(parsed, cur[FACTS_DDS], hi_d, held) if facts else (RunReport(), None)
+            )
             report.appended.update(fact_report.appended)
             report.touched_months = fact_report.touched_months
-            extra = None
             if held_folder is not None:
                 saves[FACTS_DDS] = max(hi_d, cur[FACTS_DDS])
                 extra = {FACTS_DDS: {"held": held_folder}}
@@ -361,6 +365,45 @@ class Warehouse:
         resolved.where(~X.is_resolved()).select(*HELD_SCHEMA.fieldNames()).write.parquet(self.path(folder))
         return report, folder
 
+    def drain_facts(self, batch_size: int = 1000) -> RunReport:
+        """Load facts in bounded batches after the fact cursor, holding the
+        first batch in which any delivery lacks a dimension, together with
+        every later one (the whole-batch rule; ``star_schema_load`` holds
+        single rows instead). Emitted facts are appended, the blocking rows
+        of the held batch are recorded, and the cursor, saved last, moves to
+        the last emitted id. Use one of the two fact modes per warehouse."""
+        report = RunReport()
+        cursor = self.cursor(FACTS_DDS)
+        deliveries = self.read("deliveries", SC.DELIVERIES).where(F.col("id") > cursor)
+        staged = self.read("stg_deliveries", STAGED_STORED).where(F.col("id") > cursor)
+        parsed = S.parse_deliveries(staged.join(deliveries.select("id"), "id", "left_semi")).checkpoint(eager=True)
+        resolved = X.resolve(
+            X.candidates(parsed), self.read("couriers", SC.COURIERS), self.read("addresses", SC.ADDRESSES),
+            self.hot_share, parsed,
+        ).checkpoint(eager=True)
+        emitted, blocking, last = X.bounded_drain(resolved, batch_size)
+        emitted = emitted.withColumns(
+            {"order_year": C.settlement_year(F.col("order_ts")), "order_month": C.settlement_month(F.col("order_ts"))}
+        )
+        obs = Observation("drained")
+        observed = emitted.observe(
+            obs, F.count(F.lit(1)).alias("n"), F.collect_set(F.struct("order_year", "order_month")).alias("months")
+        )
+        self._append(observed, "fct_deliveries", FACT_PARTITIONS)
+        report.appended["fct_deliveries"] = int(obs.get.get("n", 0))
+        report.touched_months = sorted((r[0], r[1]) for r in obs.get.get("months") or [])
+        folder = f"blocked/{uuid.uuid4().hex[:12]}"
+        blocking.write.parquet(self.path(folder))
+        new_cursor = max(cursor, last or 0)
+        self.save_cursors({FACTS_DDS: new_cursor}, {FACTS_DDS: {"blocked": folder}})
+        report.cursors[FACTS_DDS] = new_cursor
+        return report
+
+    def blocked_report(self) -> DataFrame:
+        """Blocking rows of the batch the last ``drain_facts`` held."""
+        folder = self._cursor_settings(FACTS_DDS).get("blocked")
+        return self.read(folder, SC.HELD) if folder else self.spark.createDataFrame([], SC.HELD)
+
     # -- ledger ------------------------------------------------------------
 
     def facts(self) -> DataFrame:
