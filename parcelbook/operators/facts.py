@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from parcelbook.operators import dimensions as D
-from parcelbook.operators.joins import DEFAULT_HOT_SHARE, hot_keys, lookup
+from parcelbook.operators.joins import DEFAULT_HOT_SHARE, hot_keys_by_column, lookup
 from parcelbook.schemas import FACT_COLUMNS
 
 # Columns a fact candidate carries: the delivery-dimension row plus the keys
@@ -57,8 +57,8 @@ def resolve(
     join) are joined through a bounded broadcast.
     """
     source = cands if hot_source is None else hot_source
-    hot_c = hot_keys(source, "courier_id", hot_share) if hot_share else None
-    hot_a = hot_keys(source, "address", hot_share) if hot_share else None
+    hot = hot_keys_by_column(source, ["courier_id", "address"], hot_share) if hot_share else {}
+    hot_c, hot_a = hot.get("courier_id"), hot.get("address")
     out = lookup(cands, couriers, "courier_id", "courier_id", "id", "courier_ref", hot_c)
     out = lookup(out, addresses, "address", "address", "id", "address_ref", hot_a)
     return out.withColumn("order_ref", F.when(F.col("order_ok"), F.col("id")))
@@ -105,8 +105,9 @@ def resolve_fact_keys(parsed: DataFrame, deliveries: DataFrame, couriers: DataFr
     """Every staged delivery with the ids of the delivery, order, courier and
     address rows its payload names, null where there is none."""
     out = lookup(parsed, deliveries, "delivery_id", "delivery_id", "id", "delivery_ref")
-    out = lookup(out, couriers, "courier_id", "courier_id", "id", "courier_ref", hot_keys(parsed, "courier_id"))
-    out = lookup(out, addresses, "address", "address", "id", "address_ref", hot_keys(parsed, "address"))
+    hot = hot_keys_by_column(parsed, ["courier_id", "address"])
+    out = lookup(out, couriers, "courier_id", "courier_id", "id", "courier_ref", hot["courier_id"])
+    out = lookup(out, addresses, "address", "address", "id", "address_ref", hot["address"])
     return out.select(
         "id", "delivery_ref", F.when(F.col("order_ok"), F.col("id")).alias("order_ref"), "courier_ref", "address_ref"
     )

@@ -29,6 +29,26 @@ def hot_keys(df: DataFrame, key: str, hot_share: float = DEFAULT_HOT_SHARE) -> l
     return [r[0] for r in rows]
 
 
+def hot_keys_by_column(df: DataFrame, keys: list[str], hot_share: float = DEFAULT_HOT_SHARE) -> dict[str, list]:
+    """``hot_keys`` for several key columns at once: one row count and one
+    grouping-sets aggregation (partially aggregated, filtered to the hot
+    keys before anything reaches the driver)."""
+    total = df.count()
+    if total == 0:
+        return {k: [] for k in keys}
+    threshold = max(1, int(total * hot_share))
+    gid = F.grouping_id(*keys).alias("_g")
+    counted = df.groupingSets([[k] for k in keys], *keys).agg(F.count(F.lit(1)).alias("_n"), gid)
+    rows = counted.where(F.col("_n") >= threshold).collect()
+    out: dict[str, list] = {k: [] for k in keys}
+    for r in rows:
+        for i, k in enumerate(keys):
+            # grouping_id has a 1 bit for every key column not grouped in this row
+            if not (r["_g"] >> (len(keys) - 1 - i)) & 1 and r[k] is not None:
+                out[k].append(r[k])
+    return out
+
+
 def lookup(
     left: DataFrame,
     dim: DataFrame,
