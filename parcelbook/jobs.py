@@ -35,52 +35,63 @@ def star(spark: SparkSession, tables_dir: str) -> StarSchema:
 
 
 def _staged_columns(df: DataFrame) -> DataFrame:
+    """The staging table's public columns."""
     return df.select("id", "object_key", "object_value")
 
 
 # -- staging ---------------------------------------------------------------
 
 def stage_courier_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One staging row per courier key, first arrival wins; payload kept as landed."""
     return _staged_columns(S.stage_couriers(feeds.courier_feed(spark, tables_dir)))
 
 
 def stage_delivery_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One staging row per order, first delivery wins; payload kept as landed."""
     return _staged_columns(S.stage_deliveries(feeds.delivery_feed(spark, tables_dir)))
 
 
 def parse_delivery_payload(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every staged delivery with its fields typed; a field failing its type is null."""
     return star(spark, tables_dir).parsed.select(*S.PARSED_COLUMNS)
 
 
 # -- dimensions ------------------------------------------------------------
 
 def dim_couriers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Courier dimension: staging id, source courier id and the first name sent."""
     return star(spark, tables_dir).couriers
 
 
 def dim_addresses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Address dimension: each exact address text with the staging id of its first sighting."""
     return star(spark, tables_dir).addresses
 
 
 def dim_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Order dimension: order key, order time and exact order value of valid staged rows."""
     return star(spark, tables_dir).orders
 
 
 def dim_deliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Delivery dimension: one row per delivery id (lowest staging id), with time, rating and tip."""
     return star(spark, tables_dir).deliveries
 
 
 # -- facts -----------------------------------------------------------------
 
 def fct_deliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Delivery facts whose order, courier and address all resolve."""
     return star(spark, tables_dir).facts
 
 
 def missing_dimension_flag(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per delivery-dimension row: nodata = 1 when its order, courier or address is missing."""
     return X.missing_dimension_flag(star(spark, tables_dir).resolved)
 
 
 def resolve_fact_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every staged delivery with the ids of the delivery, order, courier and address it names."""
     s = star(spark, tables_dir)
     return X.resolve_fact_keys(s.parsed, s.deliveries, s.couriers, s.addresses)
 
@@ -97,6 +108,7 @@ def backlog_drain(spark: SparkSession, tables_dir: str, batch_size: int = 1000)
 
 
 def late_dimension_gate(spark: SparkSession, tables_dir: str, batch_size: int = 1000) -> DataFrame:
+    """The rows that block the first held batch of the bounded-batch fact loader, and what each lacks."""
     _, blocking, _ = X.bounded_drain(star(spark, tables_dir).resolved, batch_size)
     return blocking
 
@@ -110,6 +122,7 @@ def month_filter(spark: SparkSession, tables_dir: str, year: int | None = None,
 
 
 def fact_with_courier(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each fact with its courier's name."""
     s = star(spark, tables_dir)
     return L.fact_with_courier(s.facts, s.couriers)
 
@@ -125,15 +138,18 @@ def courier_ledger(spark: SparkSession, tables_dir: str, year: int | None = None
 
 
 def ledger_backfill(spark: SparkSession, tables_dir: str, first=L.FIRST_MONTH, last=None) -> DataFrame:
+    """The ledger for every month from October 2022 (or ``first``) to ``last``, in one aggregation."""
     s = star(spark, tables_dir)
     return L.ledger_backfill(s.facts, s.couriers, first, last)
 
 
 def courier_month_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per courier and order month: exact counts and sums the ledger is computed from."""
     return L.courier_month_stats(star(spark, tables_dir).facts)
 
 
 def delivery_month_window(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every fact beside its courier's figures for the same order month."""
     return L.delivery_month_window(star(spark, tables_dir).facts)
 
 # -- incremental helpers ---------------------------------------------------
@@ -142,6 +158,7 @@ DEFAULT_SPLIT_TIME = dt.datetime(2024, 1, 1)
 
 
 def cursor_state(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Current position of every load: the latest save per layer and key."""
     return I.cursor_state(feeds.cursor_log(spark, tables_dir))
 
 
@@ -152,19 +169,23 @@ def incremental_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def new_keys_only(spark: SparkSession, tables_dir: str, t: dt.datetime = DEFAULT_SPLIT_TIME) -> DataFrame:
+    """Deliveries landed after ``t`` whose order key was not staged from the rows up to ``t``."""
     return I.batch_new_keys(feeds.delivery_feed(spark, tables_dir), t)
 
 
 def surrogate_keys(spark: SparkSession, tables_dir: str, stored_max: int = 0) -> DataFrame:
+    """New ids for address texts: unique, above ``stored_max``, rising with first sighting."""
     rows = star(spark, tables_dir).addresses.select("address", F.col("id").alias("first_seen"))
     return I.surrogate_keys(rows, "first_seen", stored_max).select("address", "first_seen", "id")
 
 
 def bounded_batch(spark: SparkSession, tables_dir: str, cursor: int = 0, n: int = 1000) -> DataFrame:
+    """The ``n`` staged deliveries with the lowest ids above ``cursor``."""
     return I.bounded_batch(_staged_columns(S.stage_deliveries(feeds.delivery_feed(spark, tables_dir))), cursor, n)
 
 
 def load_statistics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per feed: rows read, rejected and inserted, and the cursor each rule would save."""
     return I.load_statistics(feeds.courier_feed(spark, tables_dir), "_id", "couriers").unionByName(
         I.load_statistics(feeds.delivery_feed(spark, tables_dir), "order_id", "deliveries")
     )
@@ -173,30 +194,37 @@ def load_statistics(spark: SparkSession, tables_dir: str) -> DataFrame:
 # -- audits ----------------------------------------------------------------
 
 def validate_delivery_payloads(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Delivery payloads failing the schema, each with all of its faults."""
     return Q.validate_delivery_payloads(feeds.delivery_feed(spark, tables_dir))
 
 
 def validate_courier_payloads(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Courier payloads failing the schema, each with its faults."""
     return Q.validate_courier_payloads(feeds.courier_feed(spark, tables_dir))
 
 
 def foreign_key_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored ledger rows whose courier id is no courier-dimension id."""
     return Q.foreign_key_check(feeds.settled_ledger(spark, tables_dir), star(spark, tables_dir).couriers)
 
 
 def key_constraint_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Broken unique keys and not-null rules of the stored ledger."""
     return Q.key_constraint_check(feeds.settled_ledger(spark, tables_dir))
 
 
 def ledger_arithmetic_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored ledger rows whose fee, payout or reward do not follow from their own figures."""
     return Q.ledger_arithmetic_check(feeds.settled_ledger(spark, tables_dir))
 
 
 def payload_schema_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per feed and top-level field: rows carrying it, rows where it is null, known or not."""
     return Q.payload_schema_drift(feeds.courier_feed(spark, tables_dir), feeds.delivery_feed(spark, tables_dir))
 
 
 def feed_duplicate_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Feed positions landed more than once, and whether the copies are identical."""
     return Q.feed_duplicate_pages(feeds.courier_feed(spark, tables_dir), feeds.delivery_feed(spark, tables_dir))
 
 
@@ -211,88 +239,108 @@ def canonical_json(spark: SparkSession, tables_dir: str) -> DataFrame:
 # -- reports ---------------------------------------------------------------
 
 def courier_renames(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Later courier payloads whose name differs from the first one (ignored by staging)."""
     return R.courier_renames(feeds.courier_feed(spark, tables_dir))
 
 
 def repeated_order_deliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Deliveries dropped at staging because their order arrived earlier."""
     return R.repeated_order_deliveries(feeds.delivery_feed(spark, tables_dir))
 
 
 def shared_delivery_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Delivery ids carried by several staged orders, and the order that gets the fact."""
     return R.shared_delivery_ids(star(spark, tables_dir).parsed)
 
 
 def late_arrivals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Staged orders landed after their order month was settled (02:30 on the 10th of the next month)."""
     return R.late_arrivals(star(spark, tables_dir).parsed)
 
 
 def orphan_courier_deliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Courier ids named by deliveries that no courier row carries."""
     s = star(spark, tables_dir)
     return R.orphan_courier_deliveries(s.parsed, s.couriers)
 
 
 def courier_late_arrival(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Couriers whose own record landed after some of their deliveries."""
     s = star(spark, tables_dir)
     return R.courier_late_arrival(s.parsed, s.couriers, s.staged_couriers)
 
 
 def new_addresses_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Addresses counted under the order month of their first staged row."""
     return R.new_addresses_by_month(star(spark, tables_dir).parsed)
 
 
 def address_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Addresses that differ only in spacing or Unicode form."""
     return R.address_variants(star(spark, tables_dir).addresses)
 
 
 def late_share_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per order month: facts, facts landed after settlement, and their share."""
     return R.late_share_by_month(star(spark, tables_dir).facts_with_arrival)
 
 
 def rating_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Facts per order month and rating."""
     return R.rating_histogram(star(spark, tables_dir).facts)
 
 
 def approx_distinct_addresses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated distinct addresses per order month (HyperLogLog++, about 1% error)."""
     return R.approx_distinct_addresses(star(spark, tables_dir).facts)
 
 
 def delivery_time_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate median, 90th and 99th percentile of delivery minutes per order month."""
     return R.delivery_time_quantiles(star(spark, tables_dir).facts)
 
 
 def approx_hot_addresses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Addresses holding an outsized share of all facts, with their counts."""
     s = star(spark, tables_dir)
     return R.hot_addresses(s.facts, s.addresses)
 
 
 def address_delivery_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per address: facts, distinct couriers, first and last order time."""
     s = star(spark, tables_dir)
     return R.address_delivery_counts(s.facts, s.addresses)
 
 
 def _full_ledger(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ledger for every month with facts."""
     s = star(spark, tables_dir)
     return L.all_months(s.facts, s.couriers)
 
 
 def tier_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per month and tier: settled couriers, how many got the per-order minimum, payout total."""
     s = star(spark, tables_dir)
     return R.tier_distribution(L.courier_month_stats(s.facts), L.all_months(s.facts, s.couriers))
 
 
 def top_couriers_by_reward(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten best-paid couriers of every month."""
     return R.top_couriers_by_reward(_full_ledger(spark, tables_dir))
 
 
 def courier_year_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each courier's monthly ledger rows summed per year."""
     return R.courier_year_summary(_full_ledger(spark, tables_dir))
 
 
 def reward_month_change(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each ledger row beside the courier's previous settled month and the change in reward."""
     return R.reward_month_change(_full_ledger(spark, tables_dir))
 
 
 def ledger_restatement_diff(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Courier-months added, removed or changed between the stored ledger and a fresh settlement."""
     return R.restatement_diff(feeds.settled_ledger(spark, tables_dir), _full_ledger(spark, tables_dir))
 
 
@@ -312,6 +360,7 @@ def _restated_months(spark: SparkSession, tables_dir: str) -> DataFrame:
 # -- jobs that write -------------------------------------------------------
 
 def _warehouse(spark: SparkSession, label: str) -> Warehouse:
+    """A warehouse in a fresh folder under the session's checkpoint folder."""
     return Warehouse(spark, fresh_folder(spark, label))
 
 
@@ -323,12 +372,14 @@ def warehouse_build(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def staging_run(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stage both feeds after their cursors into a fresh warehouse; returns both staging tables."""
     wh = _warehouse(spark, "staging")
     wh.staging_run(feeds.courier_feed(spark, tables_dir), feeds.delivery_feed(spark, tables_dir))
     return wh.staged_tables()
 
 
 def star_schema_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stage both feeds, then load the four dimensions and the facts; returns the fact table."""
     wh = _warehouse(spark, "star")
     wh.staging_run(feeds.courier_feed(spark, tables_dir), feeds.delivery_feed(spark, tables_dir))
     wh.star_schema_load()
@@ -412,6 +463,7 @@ def stream_staging(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _star_stream(spark: SparkSession, tables_dir: str, settle: bool) -> Warehouse:
+    """Run the one-query stream over both feeds until the available files are consumed."""
     wh = _warehouse(spark, "stream-ledger" if settle else "stream-star")
     q = SF.star_stream(
         wh,
@@ -425,10 +477,12 @@ def _star_stream(spark: SparkSession, tables_dir: str, settle: bool) -> Warehous
 
 
 def stream_star_schema(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Keep dimensions and facts current from both feeds as a stream; returns the fact table."""
     return _star_stream(spark, tables_dir, settle=False).facts()
 
 
 def stream_ledger(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Keep the ledger current from both feeds as a stream; returns the ledger table."""
     return _star_stream(spark, tables_dir, settle=True).ledger()
 
 
