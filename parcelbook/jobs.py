@@ -515,3 +515,13 @@ def invalid_staged_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
         df = df.select(F.lit(name).alias("table_name"), "id", "errors")
         out = df if out is None else out.unionByName(df)
     return out
+
+
+def fact_foreign_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Build the warehouse from both feeds, then audit the stored facts for
+    order, courier or address ids without a dimension row (empty when the
+    keys hold)."""
+    wh = _warehouse(spark, "audit")
+    wh.run(feeds.courier_feed(spark, tables_dir), feeds.delivery_feed(spark, tables_dir))
+    return wh.fact_key_audit()
+

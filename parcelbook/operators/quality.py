@@ -158,3 +158,19 @@ def duplicate_positions(feed: DataFrame, feed_name: str) -> DataFrame:
 
 def feed_duplicate_pages(courier_feed: DataFrame, delivery_feed: DataFrame) -> DataFrame:
     return duplicate_positions(courier_feed, "couriers").unionByName(duplicate_positions(delivery_feed, "deliveries"))
+
+
+def fact_foreign_keys(facts: DataFrame, orders: DataFrame, couriers: DataFrame, addresses: DataFrame) -> DataFrame:
+    """Facts whose order, courier or address id has no dimension row: one
+    finding per fact and key (id, key_name, key_value). One anti join per
+    key, each reading only the fact id and that key column."""
+    findings = None
+    for key_name, dim in (("order_id", orders), ("courier_id", couriers), ("address_id", addresses)):
+        ids = dim.select(F.col("id").alias("_ref"))
+        bad = facts.select("id", F.col(key_name).alias("key_value")).join(
+            ids, F.col("key_value") == F.col("_ref"), "left_anti"
+        )
+        bad = bad.select("id", F.lit(key_name).alias("key_name"), "key_value")
+        findings = bad if findings is None else findings.unionByName(bad)
+    return findings
+

@@ -399,6 +399,15 @@ class Warehouse:
         report.cursors[FACTS_DDS] = new_cursor
         return report
 
+    def fact_key_audit(self) -> DataFrame:
+        """Stored facts whose order, courier or address id has no stored dimension row."""
+        from parcelbook.operators.quality import fact_foreign_keys
+
+        return fact_foreign_keys(
+            self.facts(), self.read("orders", SC.ORDERS), self.read("couriers", SC.COURIERS),
+            self.read("addresses", SC.ADDRESSES),
+        )
+
     def blocked_report(self) -> DataFrame:
         """Blocking rows of the batch the last ``drain_facts`` held."""
         folder = self._cursor_settings(FACTS_DDS).get("blocked")

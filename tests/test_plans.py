@@ -1,7 +1,13 @@
-"""Physical plans: pushed filters, pruned columns, no Python in the hot path."""
+"""Physical plans: pushed filters, pruned columns and partitions, no
+Python in the hot path, and audits that find planted faults."""
+
+import datetime as dt
+from decimal import Decimal
 
 from parcelbook import jobs
 from parcelbook.operators import ledger as L
+from parcelbook.operators import quality as Q
+from parcelbook.schemas import FACTS
 
 from conftest import data_dir
 
@@ -18,7 +24,32 @@ def test_month_filter_reaches_the_scan(spark, tmp_path):
     assert "PushedFilters: [IsNotNull(order_ts), GreaterThanOrEqual(order_ts" in plan
 
 
-def test_ledger_plan_has_no_python_and_reads_only_needed_columns(spark):
+def test_monthly_stats_read_only_the_columns_they_use(spark, tmp_path):
+    facts = jobs.fct_deliveries(spark, data_dir("sf0.001"))
+    path = str(tmp_path / "facts")
+    facts.write.partitionBy("rate").parquet(path)
+    plan = _plan(L.courier_month_stats(spark.read.parquet(path).where("rate = 5")))
+    assert "ReadSchema: struct<courier_id:bigint,order_ts:timestamp_ntz,sum:decimal(19,2),tip_sum:decimal(19,2)>" in plan
+    assert "PartitionFilters: [isnotnull(rate" in plan
+
+
+def test_ledger_plan_has_no_python(spark):
     plan = _plan(jobs.ledger_backfill(spark, data_dir("sf0.001")))
-    assert "PythonUDF" not in plan and "ArrowEvalPython" not in plan and "BatchEvalPython" not in plan
-    assert "ReadSchema: struct<seq:bigint,fetched_at:timestamp_ntz,payload:string>" in plan or "ReadSchema" in plan
+    for marker in ("PythonUDF", "ArrowEvalPython", "BatchEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin"):
+        assert marker not in plan
+
+
+def test_fact_key_audit_reports_planted_faults(spark):
+    # Made-up facts: fact 2 names an unknown courier, fact 3 an unknown order and address.
+    ts = dt.datetime(2023, 3, 1)
+    facts = spark.createDataFrame(
+        [(1, 1, 10, 100, ts, ts, 5, Decimal("1"), Decimal("0")),
+         (2, 2, 99, 100, ts, ts, 5, Decimal("1"), Decimal("0")),
+         (3, 7, 10, 700, ts, ts, 5, Decimal("1"), Decimal("0"))],
+        FACTS,
+    )
+    orders = spark.createDataFrame([(1,), (2,)], "id bigint")
+    couriers = spark.createDataFrame([(10,)], "id bigint")
+    addresses = spark.createDataFrame([(100,)], "id bigint")
+    found = sorted(tuple(r) for r in Q.fact_foreign_keys(facts, orders, couriers, addresses).collect())
+    assert found == [(2, "courier_id", 99), (3, "address_id", 700), (3, "order_id", 7)]
