@@ -525,3 +525,10 @@ def fact_foreign_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
     wh.run(feeds.courier_feed(spark, tables_dir), feeds.delivery_feed(spark, tables_dir))
     return wh.fact_key_audit()
 
+
+def payout_statement(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per courier and month: the ledger row with the tier, its share and
+    minimum, and whether the share or the per-order minimum paid."""
+    s = star(spark, tables_dir)
+    return L.payout_statement(L.courier_month_stats(s.facts), s.couriers)
+

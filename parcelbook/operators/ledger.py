@@ -75,6 +75,31 @@ def settle(stats: DataFrame, couriers: DataFrame, tariff=T.DEFAULT_TARIFF) -> Da
     )
 
 
+def payout_statement(stats: DataFrame, couriers: DataFrame, tariff=T.DEFAULT_TARIFF) -> DataFrame:
+    """Per courier-month, how the payout was reached: the exact rating sum,
+    the tier, its share and per-order minimum, which of the two paid
+    ('share' or 'minimum'; 'minimum' on a tie), and the settled amounts."""
+    ledger = settle(stats, couriers, tariff)
+    tier = T.tier_number(F.col("rate_sum"), F.col("orders_count"), tariff)
+    rules = stats.select(
+        "courier_id",
+        "settlement_year",
+        "settlement_month",
+        F.col("rate_sum"),
+        tier.alias("tier"),
+        T.tier_share(tier, tariff).cast("decimal(9,4)").alias("share"),
+        T.tier_minimum(tier, tariff).cast("decimal(19,2)").alias("minimum_per_order"),
+        F.when(T.on_minimum(tier, F.col("orders_total_sum"), F.col("orders_count"), tariff), F.lit("minimum"))
+        .otherwise(F.lit("share"))
+        .alias("paid_by"),
+    )
+    return ledger.join(rules, ["courier_id", "settlement_year", "settlement_month"]).select(
+        "courier_id", "courier_name", "settlement_year", "settlement_month", "orders_count", "orders_total_sum",
+        "rate_sum", "rate_avg", "tier", "share", "minimum_per_order", "paid_by", "courier_order_sum",
+        "courier_tips_sum", "courier_reward_sum",
+    )
+
+
 def courier_ledger(facts: DataFrame, couriers: DataFrame, year: int, month: int, tariff=T.DEFAULT_TARIFF) -> DataFrame:
     """One month's settlement: one row per courier with a fact ordered in it."""
     return settle(courier_month_stats(month_filter(facts, year, month)), couriers, tariff)
