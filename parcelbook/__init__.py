@@ -10,7 +10,7 @@ Layout:
   operators/  DataFrame -> DataFrame transforms (staging, dimensions,
               facts, ledger, incremental helpers, audits, reports)
   plans/      jobs that write tables and cursors (batch warehouse runs)
-  streaming/  Structured Streaming drivers of the same transforms
+  streaming/  Structured Streaming runners of the same transforms
   jobs.py     one function per named job, taking (spark, tables_dir)
 """
 

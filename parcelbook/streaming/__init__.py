@@ -1 +1 @@
-"""Structured Streaming drivers: the batch steps run per micro-batch."""
+"""Structured Streaming runners: the batch steps run per micro-batch."""
