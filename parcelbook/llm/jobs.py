@@ -9,7 +9,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from parcelbook.llm import byte_bpe, chat_format, decontaminate, simhash_dedup, substring_dedup, toxicity
+from parcelbook.llm import (
+    byte_bpe,
+    chat_format,
+    decontaminate,
+    exact_search,
+    line_quality,
+    personal_data,
+    simhash_dedup,
+    substring_dedup,
+    toxicity,
+    web_archive,
+)
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -69,3 +80,32 @@ def formatted_conversations(turns: DataFrame) -> DataFrame:
         F.col("tree_id").alias("conv_id"), F.size(chat_format.read_turns(F.col("text"))).cast("long").alias("n_turns"), F.sha2(said, 256).alias("turns_sha256"),
         F.length(loss).cast("long").alias("loss_chars"), F.sha2(loss, 256).alias("loss_sha256"), F.length("text").cast("long").alias("formatted_chars"),
     )
+
+
+def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Archive every page, then look each one up in the index and read its record back."""
+    pages = _table(spark, tables_dir, "pages")
+    return web_archive.read_captures(pages, *web_archive.archive(pages))
+
+
+def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five greatest inner products of every fiftieth vector with all others."""
+    vectors = exact_search.quantized(_table(spark, tables_dir, "embeddings"))
+    return exact_search.top_k(vectors, vectors.where(F.col("id") % 50 == 0), 5)
+
+
+def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quality of every document; a third of the labels is held out to measure it."""
+    docs, labels, held_out = _table(spark, tables_dir, "documents"), _table(spark, tables_dir, "labels"), _held_out(3, 1)
+    chain = line_quality.train(docs, labels.where(~held_out).select("doc_id", F.col("quality").alias("label")))
+    return _graded(line_quality.score(docs, chain), held_out)
+
+
+def personal_data_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per document, how often exact patterns find each kind of personal data, and where any stands."""
+    docs = _table(spark, tables_dir, "documents").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    rows = personal_data.personal_data(docs, personal_data.train(docs))
+    exact = F.filter("spans", lambda s: s.exact)
+    listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start, s.end)), ",")
+    counts = [F.size(F.filter(exact, lambda s, k=k: s.kind == k)).cast("long").alias(f"n_{k}") for k in personal_data.KINDS]
+    return rows.select("doc_id", *counts, F.sha2(listed(exact), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"))

@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from parcelbook.llm.labelled import class_weights, labelled_sample, logistic_fit
 from parcelbook.llm.stored import stored
 from parcelbook.llm.words import mix, slices, words
 
@@ -26,7 +27,6 @@ PADDING = 20
 MOST_WORDS = 35_000
 LEAST_PAIRS = 10
 DISCOUNT = 0.75
-CALIBRATION = 5
 SKETCHES = 4
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[65:91] += 32
@@ -151,35 +151,14 @@ def _model(vocabulary: np.ndarray, counts: DataFrame, before: np.ndarray) -> Mod
     )
 
 
-def logistic_fit(x: np.ndarray, y: np.ndarray, weight: np.ndarray) -> tuple[float, float]:
-    """Slope and offset of a weighted logistic curve, by Newton's method with a slight pull to zero."""
-    scale = max(float(x.std()) if len(x) else 0.0, 1e-9)
-    rows, at = np.stack([x / scale, np.ones(len(x))], 1), np.zeros(2)
-    for _ in range(50):
-        p = 1 / (1 + np.exp(-np.clip(rows @ at, -30, 30)))
-        pull = 1e-3 * np.array([1.0, 1.0])
-        slope = rows.T @ (weight * (p - y)) + pull * at
-        bend = (rows * (weight * p * (1 - p))[:, None]).T @ rows + np.diag(pull)
-        at = at - np.clip(np.linalg.solve(bend, slope), -5, 5)
-    return float(at[0] / scale), float(at[1])
-
-
 def train(docs: DataFrame, labels: DataFrame, per_class: int = PER_CLASS) -> Model:
     """A model from labelled documents; `labels` has (doc_id, label), 1 for toxic.
 
     Each class is counted on equally many documents, at most `per_class`, chosen
-    by a hash of their id; the shared counts cover every document. One in
-    `CALIBRATION` of the chosen ones is kept from the counts to fit the logistic curve.
+    by a hash of their id; the shared counts cover every document. The test rows
+    among them are kept from the counts to fit the logistic curve.
     """
-    labels = labels.where("label IN (0, 1) AND doc_id IS NOT NULL").select(F.col("doc_id").cast("long"), F.col("label").cast("long").alias("label"))
-    sizes = dict(labels.groupBy("label").count().collect())
-    most = min(per_class, *(sizes.get(c, 0) for c in (0, 1)))
-    mark = F.xxhash64("doc_id")
-    toxic, ordinary = (labels.where(F.col("label") == c).orderBy(mark, "doc_id").limit(most) for c in (1, 0))
-    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
-    # at most 2 * per_class rows of 16 bytes are broadcast
-    chosen = texts.join(F.broadcast(stored(toxic.union(ordinary).dropDuplicates(["doc_id"]), "labelled")), "doc_id")
-    chosen = stored(chosen.select("text", "label", (F.pmod(mark, F.lit(CALIBRATION)) == 0).alias("test")), "labelled")
+    chosen, sizes = labelled_sample(docs, labels, per_class)
     counted = chosen.where("NOT test").select("text", "label")
 
     schema = "key long, ordinary long, toxic long"
@@ -192,7 +171,7 @@ def train(docs: DataFrame, labels: DataFrame, per_class: int = PER_CLASS) -> Mod
     vocabulary = np.append(np.sort(frequent.select("key").toPandas()["key"].to_numpy(np.int64)), np.iinfo(np.int64).max)
     pairs = stored(counted.mapInArrow(_count(vocabulary), schema).groupBy("key").agg(*total), "pairs")
 
-    masks = texts.select("text").mapInArrow(_contexts(vocabulary), "key long, mask long").groupBy("key").agg(F.bit_or("mask").alias("mask"))
+    masks = docs.select(F.coalesce("text", F.lit("")).alias("text")).mapInArrow(_contexts(vocabulary), "key long, mask long").groupBy("key").agg(F.bit_or("mask").alias("mask"))
     lowest = masks.select("key", F.log2(F.expr("~mask & (mask + 1)").cast("double")).alias("r")).toPandas()
     r = np.zeros((len(vocabulary) + 1) * SKETCHES)
     r[lowest["key"].to_numpy(np.int64)] = lowest["r"].to_numpy(float)
@@ -201,12 +180,11 @@ def train(docs: DataFrame, labels: DataFrame, per_class: int = PER_CLASS) -> Mod
 
     test = _evidence(chosen.where("test"), model, "label long").toPandas()
     y = test["label"].to_numpy(float)
-    share = np.array([sizes.get(c, 0) / max((y == c).sum(), 1) for c in (0, 1)]) / max(sum(sizes.values()), 1) * len(y)
     x = test["evidence"].to_numpy(float)
     if len(x):
         lower, middle, upper = np.quantile(x, [0.1, 0.5, 0.9])
         model.low, model.high = middle - 2 * (middle - lower), middle + 2 * (upper - middle)
-    model.slope, model.offset = logistic_fit(np.clip(x, model.low, model.high), y, share[y.astype(int)])
+    model.slope, model.offset = logistic_fit(np.clip(x, model.low, model.high), y, class_weights(y, sizes))
     return model
 
 
@@ -220,8 +198,23 @@ def _evidence(rows: DataFrame, model: Model, keep: str) -> DataFrame:
     return rows.select(name, "text").mapInArrow(run, f"{keep}, evidence double")
 
 
+def with_score(docs: DataFrame, model: Model, column: str = "toxicity") -> DataFrame:
+    """All rows with a score from 0 to 1, higher for toxic; a null text counts as empty.
+
+    An existing column of that name is replaced.
+    """
+    shared, rows = docs.sparkSession.sparkContext.broadcast(model), docs.drop(column)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, "text"):
+            logit = shared.value.evidence(batch.column("text")) * shared.value.slope + shared.value.offset
+            scores = 1 / (1 + np.exp(-np.clip(logit, -500, 500)))
+            yield pa.record_batch([*batch.columns, pa.array(scores)], [*batch.schema.names, column])
+
+    schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in rows.schema)
+    return rows.mapInArrow(run, f"{schema}, `{column}` double")
+
+
 def score(docs: DataFrame, model: Model) -> DataFrame:
-    """(doc_id, score) per row: 0 to 1, higher for toxic. A null text counts as empty."""
-    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
-    logit = F.col("evidence") * F.lit(model.slope) + F.lit(model.offset)
-    return _evidence(rows, model, "doc_id long").select("doc_id", (1 / (1 + F.exp(-logit))).alias("score"))
+    """(doc_id, score) per row."""
+    return with_score(docs.select("doc_id", "text"), model, "score").select("doc_id", "score")

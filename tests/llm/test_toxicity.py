@@ -6,7 +6,8 @@ import pyarrow as pa
 from measure import held_out_figures
 
 from parcelbook.llm.jobs import toxicity_scores
-from parcelbook.llm.toxicity import logistic_fit, score, train
+from parcelbook.llm.labelled import logistic_fit
+from parcelbook.llm.toxicity import score, train
 
 
 def rows(rng, n):
