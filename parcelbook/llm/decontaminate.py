@@ -25,11 +25,14 @@ def shingle_hashes(text: Column, size: int = SHINGLE_WORDS) -> Column:
     Words are letters and digits in lower case, so marks and spacing do not matter.
     """
     words = F.filter(F.split(F.lower(F.coalesce(text, F.lit(""))), r"[^\p{L}\p{N}]+"), lambda w: w != "")
-    # one hash per word first, so that a shingle is a hash of a few numbers
     hashes = F.transform(words, lambda w: F.xxhash64(w))
-    starts = F.sequence(F.lit(1), F.greatest(F.size(hashes) - size + 1, F.lit(1)))
-    shingles = F.transform(starts, lambda i: F.xxhash64(*(F.get(hashes, i + (k - 1)) for k in range(size))))
-    return F.when(F.size(hashes) > 0, shingles).otherwise(F.array().cast("array<bigint>"))
+
+    def shingles(h: Column) -> Column:
+        starts = F.sequence(F.lit(0), F.greatest(F.size(h) - size, F.lit(0)))
+        return F.when(F.size(h) > 0, F.transform(starts, lambda i: F.xxhash64(*(F.get(h, i + k) for k in range(size))))).otherwise(F.array().cast("array<bigint>"))
+
+    # inside a lambda the word hashes are a value; outside they would be computed anew for every shingle
+    return F.get(F.transform(F.array(hashes), shingles), 0)
 
 
 def _looked_up(shingles: DataFrame, table: DataFrame, row_bytes: int) -> DataFrame:
