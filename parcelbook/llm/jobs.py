@@ -107,5 +107,6 @@ def personal_data_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
     rows = personal_data.personal_data(docs, personal_data.train(docs))
     exact = F.filter("spans", lambda s: s.exact)
     listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start, s.end)), ",")
-    counts = [F.size(F.filter(exact, lambda s, k=k: s.kind == k)).cast("long").alias(f"n_{k}") for k in personal_data.KINDS]
+    kinds = F.transform(exact, lambda s: s.kind)
+    counts = [(F.size(kinds) - F.size(F.array_remove(kinds, k))).cast("long").alias(f"n_{k}") for k in personal_data.KINDS]
     return rows.select("doc_id", *counts, F.sha2(listed(exact), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"))
