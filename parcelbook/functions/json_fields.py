@@ -17,7 +17,7 @@ from parcelbook.schemas import MONEY_SQL
 
 # Text form of a timestamp in the feeds: date, space, time, and an optional
 # fraction of one to six digits. Parsed with no time zone.
-TIMESTAMP_TEXT = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}(\.\d{1,6})?$"
+TIMESTAMP_TEXT = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}(\.\d{1,6})?\z"
 
 _INTEGER_KINDS = ["TINYINT", "SMALLINT", "INT", "BIGINT"]
 _FLOAT_KINDS = ["FLOAT", "DOUBLE"]
@@ -86,7 +86,7 @@ def decimal(parsed: Column, name: str, sql_type: str = MONEY_SQL) -> Column:
 def whole_number(parsed: Column, name: str) -> Column:
     """A whole number given as a JSON number (5, 5.0) or numeric text ("5")
     as INT; NULL for fractions (4.7), text that is not a number, or overflow."""
-    d = decimal(parsed, name, "decimal(38,9)")
+    d = decimal(parsed, name, "decimal(38,28)")
     return F.when(d == F.floor(d), d.try_cast("int"))
 
 

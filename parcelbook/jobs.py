@@ -25,6 +25,7 @@ from parcelbook.operators import staging as S
 from parcelbook.operators.star import StarSchema
 from parcelbook.plans.storage import fresh_folder
 from parcelbook.plans.warehouse import Warehouse
+from parcelbook.schemas import MONEY_SQL
 from parcelbook.sources import feeds
 from parcelbook.streaming import feeds as SF
 
@@ -145,7 +146,8 @@ def ledger_backfill(spark: SparkSession, tables_dir: str, first=L.FIRST_MONTH, l
 
 def courier_month_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per courier and order month: exact counts and sums the ledger is computed from."""
-    return L.courier_month_stats(star(spark, tables_dir).facts)
+    stats = L.courier_month_stats(star(spark, tables_dir).facts)
+    return stats.withColumns({c: F.col(c).cast(MONEY_SQL) for c in ("orders_total_sum", "courier_tips_sum")})
 
 
 def delivery_month_window(spark: SparkSession, tables_dir: str) -> DataFrame:

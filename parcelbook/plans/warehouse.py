@@ -20,6 +20,7 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+import time
 import uuid
 from dataclasses import dataclass, field
 
@@ -67,10 +68,20 @@ HELD_SCHEMA = StructType(
 )
 
 
+# What Spark says of a table whose folder is missing, or holds no finished file.
+NOT_WRITTEN = ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA")
+
+UNSETTLED = "order_year int, order_month int, noted_at bigint, settled boolean"
+
+
 class StopBeforeCursor(Exception):
     """Raised by a step told to stop after its data and before its cursor."""
 
 
+class FeedError(RuntimeError):
+    """Raised after a staging run in which a feed failed; the other feed is loaded."""
+
+
 @dataclass
 class RunReport:
     """What one run did: rows appended per table and the cursors saved."""
@@ -105,21 +116,26 @@ class Warehouse:
     def path(self, table: str) -> str:
         return f"{self.root}/{table}"
 
-    def _exists(self, table: str) -> bool:
+    def _stored(self, table: str) -> DataFrame | None:
+        """A stored table; None before its first write. An unreadable table is an error."""
         try:
-            self.spark.read.parquet(self.path(table))
-        except AnalysisException:
-            return False
-        return True
+            return self.spark.read.parquet(self.path(table))
+        except AnalysisException as exc:
+            if exc.getCondition() not in NOT_WRITTEN:
+                raise
+            return None
+
+    def _exists(self, table: str) -> bool:
+        return self._stored(table) is not None
 
     def read(self, table: str, schema: StructType | None = None) -> DataFrame:
         """A stored table, or an empty frame of ``schema`` before its first write."""
-        try:
-            return self.spark.read.parquet(self.path(table))
-        except AnalysisException:
+        stored = self._stored(table)
+        if stored is None:
             if schema is None:
-                raise
+                raise FileNotFoundError(self.path(table))
             return self.spark.createDataFrame([], schema)
+        return stored
 
     def _append(self, df: DataFrame, table: str, partition_by: list[str] | None = None) -> None:
         w = df.write.mode("append")
@@ -203,11 +219,12 @@ class Warehouse:
             "couriers": (SC.COURIER_KEY, COURIERS_STG, "stg_couriers"),
             "deliveries": (SC.DELIVERY_KEY, DELIVERIES_STG, "stg_deliveries"),
         }[which]
-        read_to, rows = batch.agg(F.max("seq"), F.count(F.lit(1))).first()
+        read_from, read_to, rows = batch.agg(F.min("seq"), F.max("seq"), F.count(F.lit(1))).first()
         if read_to is None:
             return 0
         stored = self.read(table, STAGED_STORED)
         fresh = I.absent_keys(S.stage(batch, key_field), stored, "object_key", rows)
+        self._reopen(fresh, which, read_from)
         n = self._written(fresh.select(*STAGED_STORED.fieldNames()), table)
         q_table = f"quarantine_{which}"
         stored_q = self.read(q_table, SC.QUARANTINE)
@@ -216,6 +233,21 @@ class Warehouse:
         self.save_cursors({cursor_key: max(read_to, self.cursor(cursor_key))})
         return n
 
+    def _reopen(self, fresh: DataFrame, which: str, read_from: int) -> None:
+        """Move star-schema cursors back if new rows stand at positions they have passed.
+
+        Files of a stream may arrive out of order. The cursors move before the rows
+        are stored, so that a stop in between loses nothing; loading a position
+        again adds nothing twice."""
+        keys = [COURIERS_DDS] if which == "couriers" else [ADDRESSES_DDS, ORDERS_DDS, DELIVERIES_DDS, FACTS_DDS]
+        positions = self.positions()
+        if all(positions.get(k, 0) < read_from for k in keys):
+            return
+        least = fresh.agg(F.min("id")).first()[0]
+        back = {k: least - 1 for k in keys if least is not None and positions.get(k, 0) >= least}
+        held = self._cursor_settings(FACTS_DDS).get("held") if FACTS_DDS in back else None
+        self.save_cursors(back, {FACTS_DDS: {"held": held}} if held else None)
+
     def import_cursor(self, log: DataFrame, key: tuple[str, str]) -> int:
         """Adopt the current position of one load from another cursor history."""
         pos = I.position(log, *key)
@@ -223,18 +255,21 @@ class Warehouse:
         return pos
 
     def staging_run(self, courier_feed: DataFrame, delivery_feed: DataFrame, stop_before_cursor: bool = False) -> RunReport:
-        """Stage couriers, then deliveries; a fault in one feed does not stop the other."""
+        """Stage couriers, then deliveries. A fault in one feed does not stop the
+        other, and is raised once both were tried."""
         report = RunReport()
         for which, feed in (("couriers", courier_feed), ("deliveries", delivery_feed)):
             try:
                 r = self.stage_feed(feed, which, stop_before_cursor)
             except StopBeforeCursor:
                 raise
-            except Exception as exc:  # reported per feed, the other feed still loads
-                report.errors[which] = repr(exc)
+            except Exception as exc:
+                report.errors[which] = exc
                 continue
             report.appended.update(r.appended)
             report.cursors.update(r.cursors)
+        if report.errors:
+            raise FeedError(f"feeds not loaded: {', '.join(report.errors)}") from next(iter(report.errors.values()))
         return report
 
     # -- star schema -------------------------------------------------------
@@ -340,12 +375,14 @@ class Warehouse:
         ).select("id")
         fresh = parsed.where(F.col("id") > fact_cursor).join(new_ids, "id", "left_semi")
         fresh = fresh.select(*HELD_SCHEMA.fieldNames()).checkpoint(eager=True)
-        cands = fresh.unionByName(held.select(*HELD_SCHEMA.fieldNames()))
+        # a held row is also fresh when its position is read again
+        cands = fresh.unionByName(held.select(*HELD_SCHEMA.fieldNames())).dropDuplicates(["id"])
         bound = (hi - fact_cursor) + held.count()  # ids in the range plus the held rows
         resolved = X.resolve(
             cands, self.read("couriers", SC.COURIERS), self.read("addresses", SC.ADDRESSES), self.hot_share
         ).checkpoint(eager=True)
         facts = X.to_facts(resolved)
+        self._note_months(facts)
         if self._exists("fct_deliveries"):
             facts = I.absent_keys(facts, self.read("fct_deliveries"), "id", bound)
         facts = facts.withColumns(
@@ -382,6 +419,9 @@ class Warehouse:
             self.hot_share, parsed,
         ).checkpoint(eager=True)
         emitted, blocking, last = X.bounded_drain(resolved, batch_size)
+        self._note_months(emitted)
+        if self._exists("fct_deliveries"):  # a run that stopped before its cursor has stored some already
+            emitted = I.absent_keys(emitted, self.read("fct_deliveries"), "id")
         emitted = emitted.withColumns(
             {"order_year": C.settlement_year(F.col("order_ts")), "order_month": C.settlement_month(F.col("order_ts"))}
         )
@@ -422,6 +462,23 @@ class Warehouse:
         schema = StructType(SC.LEDGER.fields)
         return self.read("courier_ledger", schema).select(*SC.LEDGER_COLUMNS)
 
+    def _note_months(self, facts: DataFrame) -> None:
+        """Record the order months of facts before they are stored, so that a
+        stop at any later point still leaves their ledger months due."""
+        months = facts.select(C.settlement_year(F.col("order_ts")).alias("y"), C.settlement_month(F.col("order_ts")).alias("m"))
+        self._mark_months([tuple(r) for r in months.distinct().collect()], settled=False)
+
+    def _mark_months(self, months: list[tuple[int, int]], settled: bool) -> None:
+        if months:
+            rows = [(y, m, time.time_ns(), settled) for y, m in months]
+            self._append(self.spark.createDataFrame(rows, UNSETTLED).coalesce(1), "unsettled_months")
+
+    def unsettled_months(self) -> list[tuple[int, int]]:
+        """Order months that received facts since their ledger month was last written."""
+        notes = self.read("unsettled_months", StructType.fromDDL(UNSETTLED)).groupBy("order_year", "order_month")
+        due = notes.agg(F.max_by("settled", "noted_at").alias("settled")).where("NOT settled")
+        return sorted((r.order_year, r.order_month) for r in due.collect())
+
     def settle_months(self, months: list[tuple[int, int]]) -> int:
         """Replace the given ledger months with fresh rows computed from the
         stored facts; other months stay as stored. A month with no facts is
@@ -437,7 +494,9 @@ class Warehouse:
                 cond = cond | ((F.col("order_year") == y) & (F.col("order_month") == m))
             fresh = L.settle(L.courier_month_stats(facts.where(cond).select(*SC.FACT_COLUMNS)),
                              self.read("couriers", SC.COURIERS))
-        return self.overwrite_months(fresh, months)
+        rows = self.overwrite_months(fresh, months)
+        self._mark_months(sorted(set(months) & set(self.unsettled_months())), settled=True)
+        return rows
 
     def overwrite_months(self, rows: DataFrame, months: list[tuple[int, int]], table: str = "courier_ledger") -> int:
         """Write ``rows`` as the whole content of ``months`` in ``table``.
@@ -485,13 +544,14 @@ class Warehouse:
     # -- whole runs --------------------------------------------------------
 
     def run(self, courier_feed: DataFrame, delivery_feed: DataFrame) -> RunReport:
-        """Staging, star schema, then the ledger months the new facts touch."""
+        """Staging, star schema, then every ledger month that is due, also from
+        an earlier run that stopped before settling."""
         report = self.staging_run(courier_feed, delivery_feed)
         star = self.star_schema_load()
         report.appended.update(star.appended)
         report.cursors.update(star.cursors)
         report.touched_months = star.touched_months
-        self.settle_months(star.touched_months)
+        self.settle_months(self.unsettled_months())
         return report
 
     def replay_changes(self, courier_feed: DataFrame, delivery_feed: DataFrame) -> DataFrame:

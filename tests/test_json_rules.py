@@ -6,6 +6,8 @@ import datetime as dt
 import json
 import random
 import re
+from parcelbook.functions import json_fields as J
+from pyspark.sql import functions as F
 from decimal import ROUND_HALF_UP, Decimal, InvalidOperation
 
 from parcelbook.operators import staging as S
@@ -82,3 +84,10 @@ def test_typed_fields_follow_the_rules(spark):
         assert r.tip_sum == _dec(obj, "tip_sum"), obj
         assert r.rate == _rate(obj), obj
         assert r.order_ok == (r.order_ts is not None and r.sum is not None)
+
+
+def test_near_whole_ratings_and_trailing_newlines_are_invalid(spark):
+    rows = [('{"rate": 4.9999999999, "t": "2023-01-01 00:00:00\\n"}',), ('{"rate": 5.0, "t": "2023-01-01 00:00:00"}',)]
+    parsed = J.with_parsed(spark.createDataFrame(rows, "payload string"), "payload")
+    got = parsed.select(J.whole_number(F.col("_v"), "rate").alias("rate"), J.timestamp(F.col("_v"), "t").isNull().alias("no_time")).collect()
+    assert [tuple(r) for r in got] == [(None, True), (5, False)]

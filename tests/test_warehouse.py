@@ -9,7 +9,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from parcelbook.plans.warehouse import StopBeforeCursor, Warehouse
+from parcelbook.plans.warehouse import FeedError, StopBeforeCursor, Warehouse
 
 from helpers import delivery, feed, sorted_rows
 
@@ -95,3 +95,49 @@ def test_emptied_month_is_cleared(spark, wh):
     assert wh.ledger().count() == 1
     wh.settle_months([(2022, 9)])
     assert wh.ledger().where(F.col("settlement_year") == 2022).count() == 0
+
+
+@pytest.mark.parametrize("stop", ["save_cursors", "settle_months", "overwrite_months"])
+def test_a_stop_never_loses_ledger_months(spark, wh, monkeypatch, stop):
+    cf, df = feed(spark, COURIERS), feed(spark, DELIVERIES)
+    wh.staging_run(cf, df)
+    with monkeypatch.context() as m, pytest.raises(StopBeforeCursor):
+
+        def stopped(*args, **kwargs):
+            raise StopBeforeCursor(stop)
+
+        m.setattr(wh, stop, stopped)
+        wh.run(cf, df)
+    assert wh.facts().count() == 3 and wh.ledger().count() == 0
+    wh.run(cf, df)
+    assert wh.facts().count() == 3 and wh.ledger().count() == 3
+    assert wh.unsettled_months() == []
+
+
+def test_drained_facts_are_not_stored_twice(spark, wh, monkeypatch):
+    wh.staging_run(feed(spark, COURIERS), feed(spark, DELIVERIES))
+    wh.star_schema_load(facts=False)
+    with monkeypatch.context() as m, pytest.raises(ZeroDivisionError):
+        m.setattr(wh, "save_cursors", lambda *a: 1 / 0)
+        wh.drain_facts(2)
+    wh.drain_facts(2)
+    assert sorted_rows(wh.facts(), "id") == [(1,), (2,), (3,)]
+
+
+def test_a_failed_feed_is_raised_after_the_other_is_loaded(spark, wh):
+    with pytest.raises(FeedError, match="couriers"):
+        wh.run(spark.range(3), feed(spark, DELIVERIES))
+    assert wh.read("stg_deliveries").count() == 3
+
+
+def test_rows_staged_late_at_a_lower_position_become_facts(spark, wh):
+    rows = [(10 * i, d) for i, d in enumerate(DELIVERIES, 1)]
+    wh.stage_batch(feed(spark, COURIERS[:1]), "couriers")
+    wh.stage_batch(feed(spark, rows[1:]), "deliveries")
+    wh.star_schema_load()
+    assert sorted_rows(wh.facts(), "id") == [(30,)]
+    wh.stage_batch(feed(spark, rows[:1]), "deliveries")
+    wh.star_schema_load()
+    assert sorted_rows(wh.facts(), "id") == [(10,), (30,)]
+    assert [r.id for r in wh.held_report().collect()] == [20]
+
