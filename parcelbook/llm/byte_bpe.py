@@ -27,7 +27,8 @@ from parcelbook.llm.words import slices, span_hashes, text_buffer
 
 OTHER, LETTER, NUMBER, BLANK = range(4)
 SUFFIXES = ("s", "t", "re", "ve", "m", "ll", "d")
-KNOWN_PIECES = 1_000_000
+KNOWN_PIECES = 300_000
+ENCODE_BYTES = 2 << 20
 
 
 @cache
@@ -56,7 +57,7 @@ class Vocabulary:
     tokens: list[bytes]
     merges: np.ndarray
     special: dict[bytes, int]
-    known: dict[bytes, list[int]] = field(default_factory=dict)
+    known: dict[bytes, bytes] = field(default_factory=dict)
 
     @classmethod
     def read(cls, path: str) -> Vocabulary:
@@ -181,10 +182,10 @@ def encode_texts(texts: pa.Array, vocabulary: Vocabulary) -> pa.Array:
         known.clear()
     new = [p for p in distinct if p not in known and p not in vocabulary.special]
     if new:
-        known.update(zip(new, merge_pieces(new, vocabulary), strict=True))
-    ids = [known[p] if p in known else [vocabulary.special[p]] for p in distinct]
-    sizes = np.fromiter(map(len, ids), np.int64, len(ids))
-    flat = np.fromiter(chain.from_iterable(ids), np.int32, int(sizes.sum()))
+        known.update((p, np.array(i, np.int32).tobytes()) for p, i in zip(new, merge_pieces(new, vocabulary), strict=True))
+    ids = [known[p] if p in known else np.int32(vocabulary.special[p]).tobytes() for p in distinct]
+    sizes = np.fromiter(map(len, ids), np.int64, len(ids)) // 4
+    flat = np.frombuffer(b"".join(ids), np.int32)
     at = np.cumsum(sizes) - sizes
     each = sizes[which]
     ends = np.cumsum(each)
@@ -212,7 +213,7 @@ def encode(docs: DataFrame, vocabulary: str, id_col: str = "doc_id", text_col: s
     shared = docs.sparkSession.sparkContext.broadcast(Vocabulary.read(vocabulary))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "text"):
+        for batch in slices(batches, "text", ENCODE_BYTES):
             yield pa.record_batch([batch.column(0), encode_texts(batch.column(1), _held(shared, vocabulary))], ["doc_id", "ids"])
 
     rows = docs.select(F.col(id_col).alias("doc_id"), F.coalesce(text_col, F.lit("")).alias("text"))
