@@ -24,6 +24,15 @@ def next_month(year: int, month: int) -> tuple[int, int]:
     return (year + 1, 1) if month == 12 else (year, month + 1)
 
 
+def months_between(first: tuple[int, int], last: tuple[int, int]) -> list[tuple[int, int]]:
+    """Every month from ``first`` to ``last``, inclusive."""
+    months = []
+    while first <= last:
+        months.append(first)
+        first = next_month(*first)
+    return months
+
+
 def month_range(year: int, month: int) -> tuple[dt.datetime, dt.datetime]:
     """[first instant of the month, first instant of the next month)."""
     return month_start(year, month), month_start(*next_month(year, month))
@@ -40,13 +49,6 @@ def in_month(ts: Column, year: int, month: int) -> Column:
     return (ts >= ts_literal(lo)) & (ts < ts_literal(hi))
 
 
-def in_months(ts: Column, first: tuple[int, int], last: tuple[int, int]) -> Column:
-    """Order time within months first..last inclusive."""
-    lo = month_start(*first)
-    hi = month_start(*next_month(*last))
-    return (ts >= ts_literal(lo)) & (ts < ts_literal(hi))
-
-
 def settlement_year(ts: Column) -> Column:
     return F.year(ts).cast("int")
 
@@ -65,11 +67,6 @@ def settlement_time(ts: Column) -> Column:
     )
 
 
-def month_key(year: Column, month: Column) -> Column:
-    """yyyymm as an integer, handy for ordering months."""
-    return year * 100 + month
-
-
 def micros_between(start: Column, end: Column) -> Column:
     """Microseconds from ``start`` to ``end`` (negative if end is earlier).
 
@@ -85,4 +82,3 @@ def micros_between(start: Column, end: Column) -> Column:
         + F.extract(F.lit("SECOND"), iv)
     )
     return (seconds * 1_000_000).cast("bigint")
-

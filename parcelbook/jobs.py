@@ -2,9 +2,10 @@
 
 Each function takes ``(spark, tables_dir)``: ``tables_dir`` holds
 ``courier_feed.parquet``, ``delivery_feed.parquet``, ``settled_ledger.parquet``
-and ``cursor_log.parquet``. Read-only jobs return a lazy DataFrame; jobs
-that maintain warehouse tables write under a fresh folder inside the
-session's checkpoint directory and return the tables read back.
+and ``cursor_log.parquet``. Reports read the feeds and write no table, but may
+checkpoint the parsed deliveries when called. Jobs that maintain warehouse
+tables write under a fresh folder inside the session's checkpoint directory
+and return the tables read back.
 """
 
 from __future__ import annotations
@@ -14,6 +15,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from parcelbook.functions import calendar as C
 from parcelbook.functions import json_fields as J
 from parcelbook.operators import dimensions as D
 from parcelbook.operators import facts as X
@@ -30,26 +32,51 @@ from parcelbook.sources import feeds
 from parcelbook.streaming import feeds as SF
 
 
+FEEDS = {"couriers": feeds.COURIER_FEED, "deliveries": feeds.DELIVERY_FEED}
+
+
 def star(spark: SparkSession, tables_dir: str) -> StarSchema:
     """The star schema over the landed feeds, parsed once per job."""
     return StarSchema(feeds.courier_feed(spark, tables_dir), feeds.delivery_feed(spark, tables_dir), materialize=True)
 
 
-def _staged_columns(df: DataFrame) -> DataFrame:
-    """The staging table's public columns."""
-    return df.select("id", "object_key", "object_value")
+def _warehouse(spark: SparkSession, label: str) -> Warehouse:
+    """A warehouse in a fresh folder under the session's checkpoint folder."""
+    return Warehouse(spark, fresh_folder(spark, label))
+
+
+def _staged(spark: SparkSession, tables_dir: str, *which: str) -> Warehouse:
+    """A warehouse with the named feeds staged; rows that cannot be staged are in quarantine tables."""
+    wh = _warehouse(spark, "staged")
+    for name in which:
+        wh.stage_feed(feeds.read_table(spark, tables_dir, FEEDS[name]), name)
+    return wh
+
+
+def _dimension(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    """One dimension table, built from its feed; the staged rows it rejects are in a table of their own."""
+    wh = _staged(spark, tables_dir, "couriers" if name == "couriers" else "deliveries")
+    wh.star_schema_load(facts=False, dimensions=(name,))
+    return wh.read(name)
+
+
+def _loaded_star(spark: SparkSession, tables_dir: str) -> Warehouse:
+    """A warehouse with both feeds staged and the star schema loaded."""
+    wh = _staged(spark, tables_dir, "couriers", "deliveries")
+    wh.star_schema_load()
+    return wh
 
 
 # -- staging ---------------------------------------------------------------
 
 def stage_courier_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """One staging row per courier key, first arrival wins; payload kept as landed."""
-    return _staged_columns(S.stage_couriers(feeds.courier_feed(spark, tables_dir)))
+    """The staging table of couriers: one row per courier key, first arrival wins; payload kept as landed."""
+    return _staged(spark, tables_dir, "couriers").staged("couriers")
 
 
 def stage_delivery_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """One staging row per order, first delivery wins; payload kept as landed."""
-    return _staged_columns(S.stage_deliveries(feeds.delivery_feed(spark, tables_dir)))
+    """The staging table of deliveries: one row per order, first delivery wins; payload kept as landed."""
+    return _staged(spark, tables_dir, "deliveries").staged("deliveries")
 
 
 def parse_delivery_payload(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -61,29 +88,30 @@ def parse_delivery_payload(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def dim_couriers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Courier dimension: staging id, source courier id and the first name sent."""
-    return star(spark, tables_dir).couriers
+    return _dimension(spark, tables_dir, "couriers")
 
 
 def dim_addresses(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Address dimension: each exact address text with the staging id of its first sighting."""
-    return star(spark, tables_dir).addresses
+    return _dimension(spark, tables_dir, "addresses")
 
 
 def dim_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Order dimension: order key, order time and exact order value of valid staged rows."""
-    return star(spark, tables_dir).orders
+    return _dimension(spark, tables_dir, "orders")
 
 
 def dim_deliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Delivery dimension: one row per delivery id (lowest staging id), with time, rating and tip."""
-    return star(spark, tables_dir).deliveries
+    return _dimension(spark, tables_dir, "deliveries")
 
 
 # -- facts -----------------------------------------------------------------
 
 def fct_deliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Delivery facts whose order, courier and address all resolve."""
-    return star(spark, tables_dir).facts
+    """The fact table, partitioned by order month: deliveries whose order, courier and
+    address all resolve. The others are held in a table of their own."""
+    return _loaded_star(spark, tables_dir).facts()
 
 
 def missing_dimension_flag(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -122,6 +150,12 @@ def month_filter(spark: SparkSession, tables_dir: str, year: int | None = None,
     return L.month_filter(facts, year, month)
 
 
+def delivery_trace(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What became of every delivery the feed sent: the month in which it is paid, or where it stopped."""
+    s = star(spark, tables_dir)
+    return R.delivery_trace(s.delivery_feed, s.parsed, s.resolved)
+
+
 def fact_with_courier(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each fact with its courier's name."""
     s = star(spark, tables_dir)
@@ -131,17 +165,33 @@ def fact_with_courier(spark: SparkSession, tables_dir: str) -> DataFrame:
 # -- ledger ----------------------------------------------------------------
 
 def courier_ledger(spark: SparkSession, tables_dir: str, year: int | None = None, month: int | None = None) -> DataFrame:
-    """One month's settlement (default: the month of the newest order)."""
-    s = star(spark, tables_dir)
-    if year is None or month is None:
-        return L.in_latest_month(L.all_months(s.facts, s.couriers))
-    return L.courier_ledger(s.facts, s.couriers, year, month)
+    """Settle one month (default: the month of the newest order) into the ledger table; returns its rows."""
+    wh = _loaded_star(spark, tables_dir)
+    settled = wh.newest_month() if year is None or month is None else (year, month)
+    months = [settled] if settled else []
+    wh.settle_months(months)
+    return wh.ledger_months(months)
 
 
 def ledger_backfill(spark: SparkSession, tables_dir: str, first=L.FIRST_MONTH, last=None) -> DataFrame:
-    """The ledger for every month from October 2022 (or ``first``) to ``last``, in one aggregation."""
+    """Settle every month from October 2022 (or ``first``) to ``last`` (default: the month of
+    the newest order) into the ledger table, in one aggregation; returns their rows."""
+    wh = _loaded_star(spark, tables_dir)
+    months = C.months_between(first, last or wh.newest_month() or first)
+    wh.settle_months(months)
+    return wh.ledger_months(months)
+
+
+def courier_statement_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each delivery beside its courier's payout of the month and the rule that gave it."""
     s = star(spark, tables_dir)
-    return L.ledger_backfill(s.facts, s.couriers, first, last)
+    facts = X.to_facts(s.resolved, keep=[F.col("order_id").alias("order_key"), "address"])
+    return L.statement_lines(facts, s.couriers)
+
+
+def payout_rule_gap(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per courier and month: the payout, and what it would be if the minimum held for every single order."""
+    return L.payout_rule_gap(star(spark, tables_dir).facts)
 
 
 def courier_month_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -183,7 +233,8 @@ def surrogate_keys(spark: SparkSession, tables_dir: str, stored_max: int = 0) ->
 
 def bounded_batch(spark: SparkSession, tables_dir: str, cursor: int = 0, n: int = 1000) -> DataFrame:
     """The ``n`` staged deliveries with the lowest ids above ``cursor``."""
-    return I.bounded_batch(_staged_columns(S.stage_deliveries(feeds.delivery_feed(spark, tables_dir))), cursor, n)
+    staged = S.stage_deliveries(feeds.delivery_feed(spark, tables_dir))
+    return I.bounded_batch(staged.select("id", "object_key", "object_value"), cursor, n)
 
 
 def load_statistics(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -196,23 +247,28 @@ def load_statistics(spark: SparkSession, tables_dir: str) -> DataFrame:
 # -- audits ----------------------------------------------------------------
 
 def validate_delivery_payloads(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Delivery payloads failing the schema, each with all of its faults."""
-    return Q.validate_delivery_payloads(feeds.delivery_feed(spark, tables_dir))
+    """Delivery payloads failing the schema, each with all of its faults, kept in a table."""
+    faults = Q.validate_delivery_payloads(feeds.delivery_feed(spark, tables_dir))
+    return _warehouse(spark, "audit").record(faults, "faulty_deliveries")
 
 
 def validate_courier_payloads(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Courier payloads failing the schema, each with its faults."""
-    return Q.validate_courier_payloads(feeds.courier_feed(spark, tables_dir))
+    """Courier payloads failing the schema, each with its faults, kept in a table."""
+    faults = Q.validate_courier_payloads(feeds.courier_feed(spark, tables_dir))
+    return _warehouse(spark, "audit").record(faults, "faulty_couriers")
 
 
 def foreign_key_check(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Stored ledger rows whose courier id is no courier-dimension id."""
-    return Q.foreign_key_check(feeds.settled_ledger(spark, tables_dir), star(spark, tables_dir).couriers)
+    """Findings table: stored ledger rows whose courier id is no courier-dimension id."""
+    wh = _staged(spark, tables_dir, "couriers")
+    wh.star_schema_load(facts=False, dimensions=("couriers",))
+    return wh.record(Q.foreign_key_check(feeds.settled_ledger(spark, tables_dir), wh.read("couriers")), "foreign_key_findings")
 
 
 def key_constraint_check(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Broken unique keys and not-null rules of the stored ledger."""
-    return Q.key_constraint_check(feeds.settled_ledger(spark, tables_dir))
+    """Findings table: broken unique keys and not-null rules of the stored ledger."""
+    findings = Q.key_constraint_check(feeds.settled_ledger(spark, tables_dir))
+    return _warehouse(spark, "audit").record(findings, "key_findings")
 
 
 def ledger_arithmetic_check(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -361,11 +417,6 @@ def _restated_months(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # -- jobs that write -------------------------------------------------------
 
-def _warehouse(spark: SparkSession, label: str) -> Warehouse:
-    """A warehouse in a fresh folder under the session's checkpoint folder."""
-    return Warehouse(spark, fresh_folder(spark, label))
-
-
 def warehouse_build(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Build the whole warehouse from both feeds; return the ledger table."""
     wh = _warehouse(spark, "warehouse")
@@ -382,10 +433,16 @@ def staging_run(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def star_schema_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stage both feeds, then load the four dimensions and the facts; returns the fact table."""
-    wh = _warehouse(spark, "star")
-    wh.staging_run(feeds.courier_feed(spark, tables_dir), feeds.delivery_feed(spark, tables_dir))
-    wh.star_schema_load()
-    return wh.facts()
+    return _loaded_star(spark, tables_dir).facts()
+
+
+def continue_warehouse(spark: SparkSession, tables_dir: str, name: str, since: dt.datetime = DEFAULT_SPLIT_TIME) -> DataFrame:
+    """Open the warehouse stored under ``name``, load the rows landed after ``since``, and
+    return the ledger of the months that got new facts."""
+    wh = Warehouse.named(spark, name)
+    couriers = I.split_at(feeds.courier_feed(spark, tables_dir), since)[1]
+    deliveries = I.split_at(feeds.delivery_feed(spark, tables_dir), since)[1]
+    return wh.ledger_months(wh.load_arrivals(couriers, deliveries).touched_months)
 
 
 def replay_noop(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -440,7 +497,7 @@ def insert_if_absent(spark: SparkSession, tables_dir: str, t: dt.datetime = DEFA
     wh.stage_batch(before, "deliveries")
     wh.stage_batch(after, "deliveries")
     wh.stage_batch(after, "deliveries")
-    return _staged_columns(wh.read("stg_deliveries"))
+    return wh.staged("deliveries")
 
 
 def resume_from_saved_cursor(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -452,7 +509,7 @@ def resume_from_saved_cursor(spark: SparkSession, tables_dir: str) -> DataFrame:
     wh.stage_batch(delivery.where(F.col("seq") <= cursor), "deliveries")
     wh.save_cursors({(I.STG, I.DELIVERIES_OFFSET): cursor})
     wh.stage_feed(delivery, "deliveries")
-    return _staged_columns(wh.read("stg_deliveries").where(F.col("id") > cursor))
+    return wh.staged("deliveries").where(F.col("id") > cursor)
 
 
 def stream_staging(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -461,7 +518,7 @@ def stream_staging(spark: SparkSession, tables_dir: str) -> DataFrame:
     for which, name in (("couriers", feeds.COURIER_FEED), ("deliveries", feeds.DELIVERY_FEED)):
         q = SF.stage_stream(wh, SF.feed_stream(spark, feeds.table_path(tables_dir, name)), which, wh.path("_streams"))
         q.awaitTermination()
-    return _staged_columns(wh.read("stg_deliveries"))
+    return wh.staged("deliveries")
 
 
 def _star_stream(spark: SparkSession, tables_dir: str, settle: bool) -> Warehouse:

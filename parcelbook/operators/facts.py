@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 
 from parcelbook.operators import dimensions as D
 from parcelbook.operators.joins import DEFAULT_HOT_SHARE, hot_keys_by_column, lookup
-from parcelbook.schemas import FACT_COLUMNS
 
 # Columns a fact candidate carries: the delivery-dimension row plus the keys
 # and order measures of its staged row.
@@ -147,7 +146,3 @@ def bounded_drain(resolved: DataFrame, batch_size: int = 1000) -> tuple[DataFram
     cursor = 0 if r - partial == 0 else below.where(F.col("id") < cutoff).agg(F.max("id")).first()[0]
     keyed.unpersist()
     return to_facts(emitted), blocking, cursor
-
-
-def fact_columns(df: DataFrame) -> DataFrame:
-    return df.select(*FACT_COLUMNS)

@@ -15,7 +15,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from parcelbook.operators import staging as S
-from parcelbook.operators.keys import first_per_key
 
 STG = "stg"
 DDS = "dds"
@@ -59,9 +58,9 @@ def new_keys_only(batch: DataFrame, stored_keys: DataFrame, key: str = "object_k
     return batch.join(stored_keys.select(F.col(key).alias("_k")).distinct(), F.col(key) == F.col("_k"), "left_anti")
 
 
-# Distinct batch keys up to this count are broadcast to filter the stored
-# keys map-side (a 24-character key is ~50 bytes in a hash relation, so the
-# broadcast stays near 100 MB); larger batches use a shuffled anti join.
+# Up to this many keys of a batch are broadcast as 64-bit hashes (at most some
+# 64 MB, however long the keys are) to filter the stored keys where they are
+# read; larger batches use a shuffled anti join.
 MAX_BROADCAST_KEYS = 2_000_000
 
 
@@ -76,27 +75,21 @@ def absent_keys(
 
     A stored table grows without bound while a run's batch is usually small.
     When the batch has at most ``max_broadcast_keys`` rows, the stored key
-    column is first reduced to the batch's keys by a broadcast semi join — a
-    filter on each scan task, no shuffle of the stored side — and the anti
-    join then runs against that small remainder. Larger batches anti-join
+    column is first reduced to the batch's keys by a broadcast semi join on
+    their hashes — a filter on each scan task, no shuffle of the stored side —
+    and the exact anti join then runs against that small remainder. Larger batches anti-join
     the stored keys directly, a shuffled join that adaptive execution may
     split. ``batch_rows`` is an upper bound on the batch's rows known to the
     caller (such as the width of an id range); without it the batch keys
     are counted first, so the bound is always checked, never assumed."""
     stored_keys = stored.select(F.col(key).alias("_k"))
-    batch_keys = batch.select(F.col(key).alias("_k")).where(F.col("_k").isNotNull()).distinct()
-    rows = batch_rows if batch_rows is not None else batch_keys.count()
+    hashes = batch.where(F.col(key).isNotNull()).select(F.xxhash64(key).alias("_h")).distinct()
+    rows = batch_rows if batch_rows is not None else hashes.count()
     if rows <= max_broadcast_keys:
-        stored_keys = stored_keys.join(F.broadcast(batch_keys), "_k", "left_semi")
+        stored_keys = stored_keys.join(F.broadcast(hashes), F.xxhash64("_k") == F.col("_h"), "left_semi")
     return batch.join(stored_keys.distinct(), F.col(key) == F.col("_k"), "left_anti")
 
 
-def append_new_keys(stored: DataFrame, batch_staged: DataFrame) -> DataFrame:
-    """Rows to append so the first stored row per key always wins: the
-    batch's first row per key, for keys not stored yet."""
-    return new_keys_only(batch_staged, stored, "object_key")
-
-
 def split_at(feed: DataFrame, t: dt.datetime) -> tuple[DataFrame, DataFrame]:
     """(rows fetched at or before t, rows fetched after t)."""
     lit = F.lit(t.strftime("%Y-%m-%d %H:%M:%S")).cast("timestamp_ntz")
@@ -113,14 +106,6 @@ def batch_new_keys(feed: DataFrame, t: dt.datetime, key_field: str = "order_id")
     return fresh.select("seq", F.col("object_key").alias(key_field), "payload").dropDuplicates(["seq"])
 
 
-def insert_if_absent(feed: DataFrame, t: dt.datetime, key_field: str = "order_id") -> DataFrame:
-    """Staging built from rows up to t, plus the first batch row of each new key."""
-    before, after = split_at(feed, t)
-    stored = S.stage(before, key_field)
-    added = append_new_keys(stored, S.stage(after, key_field))
-    return stored.unionByName(added)
-
-
 def surrogate_keys(rows: DataFrame, order_col: str, stored_max: int = 0, partitions: int | None = None) -> DataFrame:
     """Give rows new ids: unique, above ``stored_max``, increasing with
     ``order_col``. Rows are range-partitioned on ``order_col`` and sorted in
@@ -158,15 +143,3 @@ def load_statistics(feed: DataFrame, key_field: str, feed_name: str) -> DataFram
         F.coalesce(F.col("high_water_mark"), F.lit(0)).cast("bigint").alias("high_water_mark"),
         F.coalesce(F.col("position_read"), F.lit(0)).cast("bigint").alias("position_read"),
     )
-
-
-def resume_rows(feed: DataFrame, cursor: int, key_field: str = "order_id") -> DataFrame:
-    """Staged rows a run adds after ``cursor``: the lowest-seq row of each
-    key that has no stageable row at or before the cursor."""
-    before = S.stage(feed.where(F.col("seq") <= cursor), key_field)
-    after = S.stage(after_cursor(feed, cursor), key_field)
-    return append_new_keys(before, after)
-
-
-def first_rows(df: DataFrame, key: str, order_col: str) -> DataFrame:
-    return first_per_key(df, key, order_col)

@@ -17,18 +17,6 @@ from pyspark.sql import functions as F
 DEFAULT_HOT_SHARE = 0.01
 
 
-def hot_keys(df: DataFrame, key: str, hot_share: float = DEFAULT_HOT_SHARE) -> list:
-    """Keys holding at least ``hot_share`` of the non-null keys of ``df``.
-    Two aggregations over one column; the result has at most 1/hot_share keys."""
-    keyed = df.select(key).where(F.col(key).isNotNull())
-    total = keyed.count()
-    if total == 0:
-        return []
-    threshold = max(1, int(total * hot_share))
-    rows = keyed.groupBy(key).count().where(F.col("count") >= threshold).select(key).collect()
-    return [r[0] for r in rows]
-
-
 def hot_keys_by_column(df: DataFrame, keys: list[str], hot_share: float = DEFAULT_HOT_SHARE) -> dict[str, list]:
     """``hot_keys`` for several key columns at once: one row count and one
     grouping-sets aggregation (partially aggregated, filtered to the hot

@@ -16,8 +16,7 @@ from pyspark.sql import functions as F
 
 from parcelbook.functions import calendar as C
 from parcelbook.functions import tariff as T
-from parcelbook.functions.money import mean_rounded, to_money
-from parcelbook.schemas import LEDGER_COLUMNS
+from parcelbook.functions.money import dec, mean_rounded, to_money
 
 MonthT = tuple[int, int]
 FIRST_MONTH: MonthT = (2022, 10)
@@ -37,9 +36,9 @@ def with_period(facts: DataFrame) -> DataFrame:
     )
 
 
-def courier_month_stats(facts: DataFrame) -> DataFrame:
+def courier_month_stats(facts: DataFrame, *more: F.Column) -> DataFrame:
     """Per courier and order month: orders_count, orders_total_sum, rate_sum,
-    courier_tips_sum. Partially aggregated before the shuffle, so a courier
+    courier_tips_sum, and any ``more`` aggregates. Partially aggregated before the shuffle, so a courier
     with a large share of the deliveries does not overload one task."""
     return (
         with_period(facts)
@@ -49,6 +48,7 @@ def courier_month_stats(facts: DataFrame) -> DataFrame:
             F.sum("sum").alias("orders_total_sum"),
             F.sum("rate").cast("bigint").alias("rate_sum"),
             F.sum("tip_sum").alias("courier_tips_sum"),
+            *more,
         )
     )
 
@@ -100,6 +100,48 @@ def payout_statement(stats: DataFrame, couriers: DataFrame, tariff=T.DEFAULT_TAR
     )
 
 
+def statement_lines(facts: DataFrame, couriers: DataFrame, tariff=T.DEFAULT_TARIFF) -> DataFrame:
+    """Each fact beside its courier's payout of the month and the rule that gave it.
+    ``facts`` carry order_key and address, the source texts, as well."""
+    rules = payout_statement(courier_month_stats(facts), couriers, tariff).select(
+        "courier_id",
+        "settlement_year",
+        "settlement_month",
+        "courier_name",
+        "orders_count",
+        "courier_order_sum",
+        to_money(F.col("share")).alias("payout_share"),
+        F.col("minimum_per_order").alias("order_minimum"),
+    )
+    return with_period(facts).join(rules, ["courier_id", "settlement_year", "settlement_month"]).select(
+        "id", "courier_id", "courier_name", "settlement_year", "settlement_month", "order_key", "order_ts",
+        "delivery_ts", "address", "rate", "sum", "tip_sum", "payout_share", "order_minimum", "orders_count",
+        "courier_order_sum",
+    )
+
+
+def payout_rule_gap(facts: DataFrame, tariff=T.DEFAULT_TARIFF) -> DataFrame:
+    """What each courier-month would gain if the minimum held for every order
+    rather than for the month's total. The tier is known only after the month is
+    added up, so the orders are added up under every tier, in the same pass."""
+    by_tier = [
+        F.sum(F.greatest(dec(t.share) * F.col("sum"), dec(t.minimum))).alias(f"_tier_{i}")
+        for i, t in enumerate(tariff, start=1)
+    ]
+    tier = T.tier_number(F.col("rate_sum"), F.col("orders_count"), tariff)
+    paid = T.payout(tier, F.col("orders_total_sum"), F.col("orders_count"), tariff)
+    per_order = F.element_at(F.array(*[F.col(f"_tier_{i}") for i in range(1, len(tariff) + 1)]), tier)
+    return courier_month_stats(facts, *by_tier).select(
+        "courier_id",
+        "settlement_year",
+        "settlement_month",
+        "orders_count",
+        to_money(paid).alias("courier_order_sum"),
+        to_money(per_order).alias("per_order_sum"),
+        to_money(per_order - paid).alias("gap"),
+    )
+
+
 def courier_ledger(facts: DataFrame, couriers: DataFrame, year: int, month: int, tariff=T.DEFAULT_TARIFF) -> DataFrame:
     """One month's settlement: one row per courier with a fact ordered in it."""
     return settle(courier_month_stats(month_filter(facts, year, month)), couriers, tariff)
@@ -153,18 +195,6 @@ def fact_with_courier(facts: DataFrame, couriers: DataFrame) -> DataFrame:
     return j.select("id", "courier_id", "courier_name", "order_ts", "sum", "rate", "tip_sum")
 
 
-def ledger_columns(df: DataFrame) -> DataFrame:
-    return df.select(*LEDGER_COLUMNS)
-
-
-def latest_month(facts: DataFrame) -> MonthT | None:
-    """The month of the newest order time (one-row aggregation)."""
-    row = facts.agg(F.max("order_ts").alias("m")).first()
-    if row is None or row["m"] is None:
-        return None
-    return row["m"].year, row["m"].month
-
-
 def in_latest_month(df: DataFrame) -> DataFrame:
     """Rows of the newest month present: ledger rows by settlement month, or
     facts by order month. The newest month is a one-row aggregate joined

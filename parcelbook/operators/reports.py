@@ -17,9 +17,11 @@ from pyspark.sql.types import StringType
 from parcelbook.functions import calendar as C
 from parcelbook.functions import json_fields as J
 from parcelbook.functions import tariff as T
+from parcelbook.operators import facts as X
 from parcelbook.operators import staging as S
 from parcelbook.operators.keys import first_per_key
 from parcelbook.operators.ledger import with_period
+from parcelbook.schemas import DELIVERY_KEY
 
 # -- feeds -----------------------------------------------------------------
 
@@ -333,3 +335,35 @@ def restatement_diff(stored: DataFrame, fresh: DataFrame) -> DataFrame:
         F.col("_s.courier_reward_sum").alias("stored_reward"),
         F.col("_f.courier_reward_sum").alias("fresh_reward"),
     ).where(F.col("status").isNotNull())
+
+
+def delivery_trace(delivery_feed: DataFrame, parsed: DataFrame, resolved: DataFrame) -> DataFrame:
+    """What became of every feed position: seq, outcome, kept_seq and, for a fact,
+    the month in which it is paid. ``parsed`` are the staged deliveries and
+    ``resolved`` the delivery dimension with the keys it found."""
+    kept = resolved.select(
+        F.col("delivery_id").alias("_delivery"), F.col("id").alias("_kept"), "order_ts", X.is_resolved().alias("_fact")
+    )
+    staged = parsed.select(
+        F.col("order_id").alias("_order"), F.col("id").alias("_staged"), F.when(F.col("delivery_ok"), F.col("delivery_id")).alias("_id")
+    ).join(kept, F.col("_id") == F.col("_delivery"), "left")
+    rows = S.classify(delivery_feed, DELIVERY_KEY).select("seq", "object_key").dropDuplicates(["seq"])
+    outcome = (
+        F.when(F.col("object_key").isNull(), "unstageable")
+        .when(F.col("seq") != F.col("_staged"), "order_repeated")
+        .when(F.col("_id").isNull(), "delivery_invalid")
+        .when(F.col("seq") != F.col("_kept"), "delivery_repeated")
+        .when(F.col("_fact"), "fact")
+        .otherwise("held")
+    )
+    traced = rows.join(staged, F.col("object_key") == F.col("_order"), "left").withColumn("outcome", outcome)
+    paid = F.when(F.col("outcome") == "fact", F.col("order_ts"))
+    return traced.select(
+        "seq",
+        "outcome",
+        F.when(F.col("outcome") == "order_repeated", F.col("_staged"))
+        .when(F.col("outcome") == "delivery_repeated", F.col("_kept"))
+        .alias("kept_seq"),
+        C.settlement_year(paid).alias("settlement_year"),
+        C.settlement_month(paid).alias("settlement_month"),
+    )

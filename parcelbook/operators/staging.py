@@ -3,7 +3,7 @@
 A feed row is stageable when its payload parses as a JSON object whose key
 field is a non-null JSON string. Other rows are quarantined with a reason.
 Among stageable rows the lowest ``seq`` per key wins, both within a batch
-and (see ``incremental.append_new_keys``) against what is already stored.
+and (see ``incremental.absent_keys``) against what is already stored.
 The payload is kept as landed; it equals the source object as JSON.
 """
 

@@ -75,7 +75,7 @@ class StarSchema:
     def resolved(self) -> DataFrame:
         hot_source = self.parsed if self.materialize else None
         return X.resolve(
-            X.candidates(self.parsed, keep=["fetched_at"]), self.couriers, self.addresses, self.hot_share, hot_source
+            X.candidates(self.parsed, keep=["fetched_at", "order_id"]), self.couriers, self.addresses, self.hot_share, hot_source
         )
 
     @cached_property

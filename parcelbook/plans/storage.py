@@ -39,3 +39,10 @@ def checkpoint_root(spark: SparkSession) -> str:
 def fresh_folder(spark: SparkSession, label: str) -> str:
     """A new, unused folder under the checkpoint root."""
     return f"{checkpoint_root(spark)}/{label}-{uuid.uuid4().hex[:12]}"
+
+
+def named_folder(spark: SparkSession, name: str) -> str:
+    """The folder of tables stored under a name. It lies beside the session's own
+    checkpoint folder, where a later session finds it again."""
+    shared = spark.conf.get(CHECKPOINT_KEY, None) or checkpoint_root(spark)
+    return f"{shared.rstrip('/')}/warehouses/{name}"

@@ -24,7 +24,7 @@ import time
 import uuid
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StructField, StructType
 from pyspark.errors import AnalysisException
@@ -37,6 +37,7 @@ from parcelbook.operators import incremental as I
 from parcelbook.operators import ledger as L
 from parcelbook.operators import staging as S
 from parcelbook.operators.joins import DEFAULT_HOT_SHARE
+from parcelbook.plans.storage import named_folder
 
 STAGED_STORED = StructType(SC.STAGED.fields + [SC.FEED["fetched_at"]])
 
@@ -52,6 +53,14 @@ ORDERS_DDS = (I.DDS, "orders_offset")
 DELIVERIES_DDS = (I.DDS, "deliveries_offset")
 FACTS_DDS = (I.DDS, "fct_deliveries_offset")
 
+# Dimensions built from staged deliveries: cursor, business key, rows, rejected rows.
+DELIVERY_DIMENSIONS = {
+    "addresses": (ADDRESSES_DDS, "address", D.dim_addresses, D.skipped_addresses),
+    "orders": (ORDERS_DDS, "id", D.dim_orders, D.invalid_orders),
+    "deliveries": (DELIVERIES_DDS, "delivery_id", D.dim_deliveries, D.invalid_deliveries),
+}
+DIMENSIONS = ("couriers", *DELIVERY_DIMENSIONS)
+
 HELD_SCHEMA = StructType(
     [
         SC.FACTS["id"],
@@ -111,6 +120,11 @@ class Warehouse:
         self.root = root.rstrip("/")
         self.hot_share = hot_share
 
+    @classmethod
+    def named(cls, spark: SparkSession, name: str) -> Warehouse:
+        """The warehouse stored under ``name`` in the session's shared folder, also by an earlier session."""
+        return cls(spark, named_folder(spark, name))
+
     # -- storage -----------------------------------------------------------
 
     def path(self, table: str) -> str:
@@ -151,6 +165,16 @@ class Warehouse:
         self._append(observed, table, partition_by)
         return int(obs.get.get("n", 0))
 
+    def _unstored(self, rows: DataFrame, table: str, key: str, bound: int | None = None) -> DataFrame:
+        """Rows whose key the table does not hold yet; ``bound`` is the most rows there can be."""
+        stored = self._stored(table)
+        return rows if stored is None else I.absent_keys(rows, stored, key, bound)
+
+    def record(self, findings: DataFrame, table: str) -> DataFrame:
+        """Append audit findings or rejected rows to a table of their own; returns the table."""
+        self._append(findings, table)
+        return self.read(table)
+
     # -- cursors -----------------------------------------------------------
 
     def cursors(self) -> DataFrame:
@@ -199,12 +223,10 @@ class Warehouse:
         read_to, rows = batch.agg(F.max("seq"), F.count(F.lit(1))).first()
         if read_to is None:
             return report
-        stored = self.read(table, STAGED_STORED)
-        new_rows = I.absent_keys(S.stage(batch, key_field), stored, "object_key", rows)
+        new_rows = self._unstored(S.stage(batch, key_field), table, "object_key", rows)
         report.appended[table] = self._written(new_rows.select(*STAGED_STORED.fieldNames()), table)
         q_table = f"quarantine_{which}"
-        stored_q = self.read(q_table, SC.QUARANTINE)
-        bad = I.absent_keys(S.quarantine(batch, key_field), stored_q, "seq", rows)
+        bad = self._unstored(S.quarantine(batch, key_field), q_table, "seq", rows)
         report.appended[q_table] = self._written(bad.select(*SC.QUARANTINE.fieldNames()), q_table)
         if stop_before_cursor:
             raise StopBeforeCursor(table)
@@ -222,13 +244,11 @@ class Warehouse:
         read_from, read_to, rows = batch.agg(F.min("seq"), F.max("seq"), F.count(F.lit(1))).first()
         if read_to is None:
             return 0
-        stored = self.read(table, STAGED_STORED)
-        fresh = I.absent_keys(S.stage(batch, key_field), stored, "object_key", rows)
+        fresh = self._unstored(S.stage(batch, key_field), table, "object_key", rows)
         self._reopen(fresh, which, read_from)
         n = self._written(fresh.select(*STAGED_STORED.fieldNames()), table)
         q_table = f"quarantine_{which}"
-        stored_q = self.read(q_table, SC.QUARANTINE)
-        bad = I.absent_keys(S.quarantine(batch, key_field), stored_q, "seq", rows)
+        bad = self._unstored(S.quarantine(batch, key_field), q_table, "seq", rows)
         self._written(bad.select(*SC.QUARANTINE.fieldNames()), q_table)
         self.save_cursors({cursor_key: max(read_to, self.cursor(cursor_key))})
         return n
@@ -272,6 +292,14 @@ class Warehouse:
             raise FeedError(f"feeds not loaded: {', '.join(report.errors)}") from next(iter(report.errors.values()))
         return report
 
+    def land(self, source: DataFrameReader, which: str) -> DataFrame:
+        """Read one feed from a paged source, from the saved cursor to its end, into
+        staging; returns the staged rows this added. Every page is requested once:
+        the objects are written down before staging reads them."""
+        cursor = self.cursor(COURIERS_STG if which == "couriers" else DELIVERIES_STG)
+        self.stage_feed(source.option("start_offset", cursor).load().checkpoint(eager=True), which)
+        return self.staged(which).where(F.col("id") > cursor)
+
     # -- star schema -------------------------------------------------------
 
     def _held(self) -> DataFrame:
@@ -285,65 +313,47 @@ class Warehouse:
         resolved = X.resolve(self._held(), self.read("couriers", SC.COURIERS), self.read("addresses", SC.ADDRESSES), None)
         return X.to_held(resolved)
 
-    def star_schema_load(self, stop_before_cursor: bool = False, facts: bool = True) -> RunReport:
+    def star_schema_load(
+        self, stop_before_cursor: bool = False, facts: bool = True, dimensions: tuple[str, ...] = DIMENSIONS
+    ) -> RunReport:
         """Load the four dimensions, then the facts, from one fixed snapshot
         of staging; save the five cursors after their data. With
-        ``facts=False`` only the dimensions are loaded (see ``drain_facts``)."""
+        ``facts=False`` only the named dimensions are loaded (see ``drain_facts``)."""
         report = RunReport()
         stg_c = self.read("stg_couriers", STAGED_STORED)
         stg_d = self.read("stg_deliveries", STAGED_STORED)
         hi_c = stg_c.agg(F.max("id")).first()[0] or 0
         hi_d = stg_d.agg(F.max("id")).first()[0] or 0
         pos = self.positions()
-        cur = {k: pos.get(k, 0) for k in (COURIERS_DDS, ADDRESSES_DDS, ORDERS_DDS, DELIVERIES_DDS, FACTS_DDS)}
         saves: dict = {}
 
-        # couriers
-        if hi_c > cur[COURIERS_DDS]:
-            batch = stg_c.where((F.col("id") > cur[COURIERS_DDS]) & (F.col("id") <= hi_c))
-            stored = self.read("couriers", SC.COURIERS)
-            width = hi_c - cur[COURIERS_DDS]  # ids are unique positions: a bound on the rows
-            new = I.absent_keys(D.dim_couriers(batch), stored, "courier_id", width)
-            report.appended["couriers"] = self._written(new.select(*SC.COURIERS.fieldNames()), "couriers")
-            self._report_invalid("couriers", D.invalid_couriers(batch), width)
+        cur_c = pos.get(COURIERS_DDS, 0)
+        if "couriers" in dimensions and hi_c > cur_c:
+            batch = stg_c.where((F.col("id") > cur_c) & (F.col("id") <= hi_c))
+            self._load_dimension(report, "couriers", "courier_id", D.dim_couriers(batch), D.invalid_couriers(batch), hi_c - cur_c)
             saves[COURIERS_DDS] = hi_c
 
-        dims_lo = min(cur[ADDRESSES_DDS], cur[ORDERS_DDS], cur[DELIVERIES_DDS])
-        lo = min(dims_lo, cur[FACTS_DDS]) if facts else dims_lo
+        loads = {name: DELIVERY_DIMENSIONS[name] for name in dimensions if name in DELIVERY_DIMENSIONS}
+        fact_cursor = pos.get(FACTS_DDS, 0)
+        lo = min([pos.get(load[0], 0) for load in loads.values()] + ([fact_cursor] if facts else []), default=hi_d)
         held = self._held()
         has_held = facts and held.limit(1).count() > 0
         if hi_d > lo or has_held:
             parsed = self._parsed_slice(stg_d, lo, hi_d)
-            if hi_d > cur[ADDRESSES_DDS]:
-                part = parsed.where(F.col("id") > cur[ADDRESSES_DDS])
-                stored = self.read("addresses", SC.ADDRESSES)
-                new = I.absent_keys(D.dim_addresses(part), stored, "address", hi_d - cur[ADDRESSES_DDS])
-                report.appended["addresses"] = self._written(new.select("id", "address"), "addresses")
-                saves[ADDRESSES_DDS] = hi_d
-            if hi_d > cur[ORDERS_DDS]:
-                part = parsed.where(F.col("id") > cur[ORDERS_DDS])
-                stored = self.read("orders", SC.ORDERS)
-                width = hi_d - cur[ORDERS_DDS]
-                new = I.absent_keys(D.dim_orders(part), stored, "id", width)
-                report.appended["orders"] = self._written(new.select(*SC.ORDERS.fieldNames()), "orders")
-                self._report_invalid("orders", D.invalid_orders(part), width)
-                saves[ORDERS_DDS] = hi_d
-            if hi_d > cur[DELIVERIES_DDS]:
-                part = parsed.where(F.col("id") > cur[DELIVERIES_DDS])
-                stored = self.read("deliveries", SC.DELIVERIES)
-                width = hi_d - cur[DELIVERIES_DDS]
-                new = I.absent_keys(D.dim_deliveries(part), stored, "delivery_id", width)
-                report.appended["deliveries"] = self._written(new.select(*SC.DELIVERIES.fieldNames()), "deliveries")
-                self._report_invalid("deliveries", D.invalid_deliveries(part), width)
-                saves[DELIVERIES_DDS] = hi_d
+            for name, (cursor_key, key, rows, rejected) in loads.items():
+                cur = pos.get(cursor_key, 0)
+                if hi_d > cur:
+                    part = parsed.where(F.col("id") > cur)
+                    self._load_dimension(report, name, key, rows(part), rejected(part), hi_d - cur)
+                    saves[cursor_key] = hi_d
             extra = None
             fact_report, held_folder = (
-                self._load_facts(parsed, cur[FACTS_DDS], hi_d, held) if facts else (RunReport(), None)
+                self._load_facts(parsed, fact_cursor, hi_d, held) if facts else (RunReport(), None)
             )
             report.appended.update(fact_report.appended)
             report.touched_months = fact_report.touched_months
             if held_folder is not None:
-                saves[FACTS_DDS] = max(hi_d, cur[FACTS_DDS])
+                saves[FACTS_DDS] = max(hi_d, fact_cursor)
                 extra = {FACTS_DDS: {"held": held_folder}}
         else:
             extra = None
@@ -361,10 +371,15 @@ class Warehouse:
         parsed = S.parse_deliveries(part)
         return parsed.checkpoint(eager=True)
 
-    def _report_invalid(self, table: str, invalid: DataFrame, bound: int) -> None:
-        name = f"invalid_{table}"
-        stored = self.read(name, SC.INVALID_ROWS)
-        self._written(I.absent_keys(invalid, stored, "id", bound).select("id", "errors"), name)
+    def _load_dimension(
+        self, report: RunReport, table: str, key: str, rows: DataFrame, rejected: DataFrame, bound: int
+    ) -> None:
+        """Append the rows with new keys, and report the staged rows that the dimension rejects.
+        Staging ids are unique positions, so the width of their range bounds the rows."""
+        fields = getattr(SC, table.upper()).fieldNames()
+        report.appended[table] = self._written(self._unstored(rows, table, key, bound).select(*fields), table)
+        invalid = f"invalid_{table}"
+        self._written(self._unstored(rejected, invalid, "id", bound).select("id", "errors"), invalid)
 
     def _load_facts(self, parsed: DataFrame, fact_cursor: int, hi: int, held: DataFrame) -> tuple[RunReport, str | None]:
         """Resolve new delivery rows plus the held ones; append the facts,
@@ -383,8 +398,7 @@ class Warehouse:
         ).checkpoint(eager=True)
         facts = X.to_facts(resolved)
         self._note_months(facts)
-        if self._exists("fct_deliveries"):
-            facts = I.absent_keys(facts, self.read("fct_deliveries"), "id", bound)
+        facts = self._unstored(facts, "fct_deliveries", "id", bound)
         facts = facts.withColumns(
             {"order_year": C.settlement_year(F.col("order_ts")), "order_month": C.settlement_month(F.col("order_ts"))}
         )
@@ -420,8 +434,7 @@ class Warehouse:
         ).checkpoint(eager=True)
         emitted, blocking, last = X.bounded_drain(resolved, batch_size)
         self._note_months(emitted)
-        if self._exists("fct_deliveries"):  # a run that stopped before its cursor has stored some already
-            emitted = I.absent_keys(emitted, self.read("fct_deliveries"), "id")
+        emitted = self._unstored(emitted, "fct_deliveries", "id")  # a run that stopped before its cursor has stored some
         emitted = emitted.withColumns(
             {"order_year": C.settlement_year(F.col("order_ts")), "order_month": C.settlement_month(F.col("order_ts"))}
         )
@@ -479,6 +492,19 @@ class Warehouse:
         due = notes.agg(F.max_by("settled", "noted_at").alias("settled")).where("NOT settled")
         return sorted((r.order_year, r.order_month) for r in due.collect())
 
+    def newest_month(self) -> tuple[int, int] | None:
+        """The month of the newest fact, read from the partition columns alone."""
+        stored = self._stored("fct_deliveries")
+        newest = None if stored is None else stored.agg(F.max(F.struct(*FACT_PARTITIONS))).first()[0]
+        return None if newest is None else (newest[0], newest[1])
+
+    def ledger_months(self, months: list[tuple[int, int]]) -> DataFrame:
+        """The stored ledger rows of the given months; only their partitions are read."""
+        ledger, due = self.ledger(), F.lit(False)
+        for year, month in months:
+            due = due | ((F.col("settlement_year") == year) & (F.col("settlement_month") == month))
+        return ledger.where(due)
+
     def settle_months(self, months: list[tuple[int, int]]) -> int:
         """Replace the given ledger months with fresh rows computed from the
         stored facts; other months stay as stored. A month with no facts is
@@ -508,10 +534,10 @@ class Warehouse:
             "settled_at", F.lit(dt.datetime.now().strftime("%Y-%m-%d %H:%M:%S")).cast("timestamp_ntz")
         ).persist()
         present = {(r[0], r[1]) for r in stamped.select(*LEDGER_PARTITIONS).distinct().collect()}
-        # A ledger month holds one row per active courier, so one file per
-        # month (a shuffle of the few ledger rows) keeps the commit small.
+        # Rows of a month go together, so that it gets few files; adaptive
+        # execution splits a month that is too large for one task.
         (
-            stamped.repartition(*LEDGER_PARTITIONS)
+            stamped.hint("rebalance", *LEDGER_PARTITIONS)
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy(*LEDGER_PARTITIONS)
@@ -530,15 +556,13 @@ class Warehouse:
         rows = stored.select(*SC.LEDGER_COLUMNS, "settled_at")
         self._append(rows, "courier_ledger", LEDGER_PARTITIONS)
 
+    def staged(self, which: str) -> DataFrame:
+        """One staging table: id, object_key, object_value."""
+        return self.read(f"stg_{which}", STAGED_STORED).select(*SC.STAGED.fieldNames())
+
     def staged_tables(self) -> DataFrame:
         """Both staging tables with a ``feed`` column."""
-        parts = []
-        for which in ("couriers", "deliveries"):
-            parts.append(
-                self.read(f"stg_{which}", STAGED_STORED).select(
-                    F.lit(which).alias("feed"), "id", "object_key", "object_value"
-                )
-            )
+        parts = [self.staged(w).select(F.lit(w).alias("feed"), "*") for w in ("couriers", "deliveries")]
         return parts[0].unionByName(parts[1])
 
     # -- whole runs --------------------------------------------------------
@@ -554,6 +578,15 @@ class Warehouse:
         self.settle_months(self.unsettled_months())
         return report
 
+    def load_arrivals(self, courier_rows: DataFrame, delivery_rows: DataFrame) -> RunReport:
+        """Load newly arrived feed rows, whatever their positions, and settle the
+        months they change."""
+        self.stage_batch(courier_rows, "couriers")
+        self.stage_batch(delivery_rows, "deliveries")
+        report = self.star_schema_load()
+        self.settle_months(self.unsettled_months())
+        return report
+
     def replay_changes(self, courier_feed: DataFrame, delivery_feed: DataFrame) -> DataFrame:
         """Run again over the given feeds and report, per table, the rows the
         run added and removed (compared as multisets with a saved snapshot)."""

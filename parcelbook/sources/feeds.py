@@ -38,9 +38,3 @@ def settled_ledger(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def cursor_log(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, CURSOR_LOG)
-
-
-def one_row_per_position(feed: DataFrame) -> DataFrame:
-    """Collapse copies of a position. Apply after filtering where possible:
-    it shuffles by ``seq``."""
-    return feed.dropDuplicates(["seq"])

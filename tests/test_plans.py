@@ -34,7 +34,8 @@ def test_monthly_stats_read_only_the_columns_they_use(spark, tmp_path):
 
 
 def test_ledger_plan_has_no_python(spark):
-    plan = _plan(jobs.ledger_backfill(spark, data_dir("sf0.001")))
+    star = jobs.star(spark, data_dir("sf0.001"))
+    plan = _plan(L.ledger_backfill(star.facts, star.couriers))
     for marker in ("PythonUDF", "ArrowEvalPython", "BatchEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin"):
         assert marker not in plan
 
