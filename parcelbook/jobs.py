@@ -402,17 +402,13 @@ def ledger_restatement_diff(spark: SparkSession, tables_dir: str) -> DataFrame:
     return R.restatement_diff(feeds.settled_ledger(spark, tables_dir), _full_ledger(spark, tables_dir))
 
 
-def _restated_months(spark: SparkSession, tables_dir: str) -> DataFrame:
+def _restated_months(ledger: DataFrame, schema: StarSchema) -> list[tuple[int, int]]:
     """Stored months with a fact landed after the month's latest settlement."""
-    settled = (
-        feeds.settled_ledger(spark, tables_dir)
-        .groupBy("settlement_year", "settlement_month")
-        .agg(F.max("settled_at").alias("last_settled"))
-    )
-    late = L.with_period(star(spark, tables_dir).facts_with_arrival).join(
-        settled, ["settlement_year", "settlement_month"]
-    ).where(F.col("fetched_at") > F.col("last_settled"))
-    return late.select("settlement_year", "settlement_month").distinct()
+    month = ["settlement_year", "settlement_month"]
+    settled = ledger.groupBy(*month).agg(F.max("settled_at").alias("last_settled"))
+    landed = L.with_period(schema.facts_with_arrival).groupBy(*month).agg(F.max("fetched_at").alias("last_landed"))
+    late = landed.join(settled, month).where(F.col("last_landed") > F.col("last_settled"))
+    return [(r[0], r[1]) for r in late.select(*month).collect()]
 
 
 # -- jobs that write -------------------------------------------------------
@@ -471,22 +467,16 @@ def month_overwrite(spark: SparkSession, tables_dir: str, year: int | None = Non
 def month_restatement(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Re-settle the stored months that received deliveries after they were
     settled; write them over the stored ledger and return their rows."""
-    months = [(r[0], r[1]) for r in _restated_months(spark, tables_dir).collect()]
-    wh = _warehouse(spark, "restatement")
-    wh.load_ledger(feeds.settled_ledger(spark, tables_dir))
+    stored = feeds.settled_ledger(spark, tables_dir)
     s = star(spark, tables_dir)
-    fresh = L.all_months(s.facts, s.couriers)
-    if months:
-        keys = spark.createDataFrame(months, "settlement_year int, settlement_month int")
-        fresh = fresh.join(keys, ["settlement_year", "settlement_month"], "left_semi")
-    else:
-        fresh = fresh.limit(0)
-    wh.overwrite_months(fresh, months)
-    ledger = wh.ledger()
-    if not months:
-        return ledger.limit(0)
-    keys = spark.createDataFrame(months, "settlement_year int, settlement_month int")
-    return ledger.join(keys, ["settlement_year", "settlement_month"], "left_semi").select(*L.LEDGER_COLUMNS)
+    months = _restated_months(stored, s)
+    wh = _warehouse(spark, "restatement")
+    wh.load_ledger(stored)
+    due = F.lit(False)
+    for year, month in months:
+        due = due | C.in_month(F.col("order_ts"), year, month)
+    wh.overwrite_months(L.all_months(s.facts.where(due), s.couriers), months)
+    return wh.ledger_months(months)
 
 
 def insert_if_absent(spark: SparkSession, tables_dir: str, t: dt.datetime = DEFAULT_SPLIT_TIME) -> DataFrame:

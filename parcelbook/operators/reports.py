@@ -118,16 +118,17 @@ def courier_late_arrival(parsed: DataFrame, couriers: DataFrame, staged_couriers
     arrived = couriers.join(staged_couriers.select("id", "fetched_at"), "id").select(
         F.col("courier_id").alias("courier_key"), F.col("fetched_at").alias("courier_fetched_at")
     )
-    deliveries = parsed.where(F.col("courier_id").isNotNull()).select(
-        F.col("courier_id").alias("courier_key"), "fetched_at"
+    # Deliveries of a page share its landing time: counting them first keeps a busy courier's part of the join small.
+    pages = (
+        parsed.where(F.col("courier_id").isNotNull())
+        .groupBy(F.col("courier_id").alias("courier_key"), "fetched_at")
+        .agg(F.count(F.lit(1)).alias("_n"))
     )
-    joined = deliveries.join(arrived, "courier_key")
+    before = F.when(F.col("fetched_at") < F.col("courier_fetched_at"), F.col("_n")).otherwise(0)
     return (
-        joined.groupBy("courier_key", "courier_fetched_at")
-        .agg(
-            F.min("fetched_at").alias("first_delivery_fetched_at"),
-            F.count_if(F.col("fetched_at") < F.col("courier_fetched_at")).alias("deliveries_before"),
-        )
+        pages.join(arrived, "courier_key")
+        .groupBy("courier_key", "courier_fetched_at")
+        .agg(F.min("fetched_at").alias("first_delivery_fetched_at"), F.sum(before).alias("deliveries_before"))
         .where(F.col("courier_fetched_at") > F.col("first_delivery_fetched_at"))
         .select("courier_key", "courier_fetched_at", "first_delivery_fetched_at", F.col("deliveries_before").cast("bigint"))
     )

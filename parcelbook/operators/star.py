@@ -73,10 +73,10 @@ class StarSchema:
 
     @cached_property
     def resolved(self) -> DataFrame:
-        hot_source = self.parsed if self.materialize else None
-        return X.resolve(
-            X.candidates(self.parsed, keep=["fetched_at", "order_id"]), self.couriers, self.addresses, self.hot_share, hot_source
-        )
+        cands = X.candidates(self.parsed, keep=["fetched_at", "order_id"])
+        if self.materialize:  # each lookup reads its input twice, for hot keys and for the others
+            cands = cands.checkpoint(eager=True)
+        return X.resolve(cands, self.couriers, self.addresses, self.hot_share)
 
     @cached_property
     def facts(self) -> DataFrame:

@@ -399,9 +399,7 @@ class Warehouse:
         facts = X.to_facts(resolved)
         self._note_months(facts)
         facts = self._unstored(facts, "fct_deliveries", "id", bound)
-        facts = facts.withColumns(
-            {"order_year": C.settlement_year(F.col("order_ts")), "order_month": C.settlement_month(F.col("order_ts"))}
-        )
+        facts = self._by_month(facts)
         obs = Observation("facts")
         observed = facts.observe(
             obs, F.count(F.lit(1)).alias("n"), F.collect_set(F.struct("order_year", "order_month")).alias("months")
@@ -416,6 +414,13 @@ class Warehouse:
         resolved.where(~X.is_resolved()).select(*HELD_SCHEMA.fieldNames()).write.parquet(self.path(folder))
         return report, folder
 
+    @staticmethod
+    def _by_month(facts: DataFrame) -> DataFrame:
+        """Facts with their partition columns; rows of a month go together, in as many files as they need."""
+        ts = F.col("order_ts")
+        dated = facts.withColumns({"order_year": C.settlement_year(ts), "order_month": C.settlement_month(ts)})
+        return dated.hint("rebalance", *FACT_PARTITIONS)
+
     def drain_facts(self, batch_size: int = 1000) -> RunReport:
         """Load facts in bounded batches after the fact cursor, holding the
         first batch in which any delivery lacks a dimension, together with
@@ -435,9 +440,7 @@ class Warehouse:
         emitted, blocking, last = X.bounded_drain(resolved, batch_size)
         self._note_months(emitted)
         emitted = self._unstored(emitted, "fct_deliveries", "id")  # a run that stopped before its cursor has stored some
-        emitted = emitted.withColumns(
-            {"order_year": C.settlement_year(F.col("order_ts")), "order_month": C.settlement_month(F.col("order_ts"))}
-        )
+        emitted = self._by_month(emitted)
         obs = Observation("drained")
         observed = emitted.observe(
             obs, F.count(F.lit(1)).alias("n"), F.collect_set(F.struct("order_year", "order_month")).alias("months")
@@ -589,21 +592,25 @@ class Warehouse:
 
     def replay_changes(self, courier_feed: DataFrame, delivery_feed: DataFrame) -> DataFrame:
         """Run again over the given feeds and report, per table, the rows the
-        run added and removed (compared as multisets with a saved snapshot)."""
-        before = {}
-        for t in self.TABLES:
-            table = self.ledger() if t == "courier_ledger" else self._plain(t)
-            before[t] = table.checkpoint(eager=True)
+        run added and removed (compared as multisets of row hashes)."""
+        before = {t: self._row_counts(t).checkpoint(eager=True) for t in self.TABLES}
         cursors_before = self.positions()
         self.run(courier_feed, delivery_feed)
         rows = []
         for t in self.TABLES:
-            after = self.ledger() if t == "courier_ledger" else self._plain(t)
-            rows.append((t, after.exceptAll(before[t]).count(), before[t].exceptAll(after).count()))
+            change = self._row_counts(t).unionByName(before[t].withColumn("n", -F.col("n"))).groupBy("hash").agg(F.sum("n").alias("n"))
+            added, removed = F.sum(F.greatest("n", F.lit(0))), F.sum(F.greatest(-F.col("n"), F.lit(0)))
+            rows.append((t, *[int(n or 0) for n in change.agg(added, removed).first()]))
         if self.positions() != cursors_before:
             rows.append(("cursors", 1, 1))
         return self.spark.createDataFrame(rows, "table_name string, rows_added bigint, rows_removed bigint")
 
+    def _row_counts(self, table: str) -> DataFrame:
+        """How often each row stands in a table, by its hash. A null leaves a hash as it is, so nulls are flagged."""
+        rows = self.ledger() if table == "courier_ledger" else self._plain(table)
+        row_hash = F.xxhash64(*rows.columns, *[F.col(c).isNull() for c in rows.columns])
+        return rows.groupBy(row_hash.alias("hash")).agg(F.count(F.lit(1)).alias("n"))
+
     def _plain(self, table: str) -> DataFrame:
         schemas = {
             "stg_couriers": STAGED_STORED,

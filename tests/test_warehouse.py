@@ -141,3 +141,27 @@ def test_rows_staged_late_at_a_lower_position_become_facts(spark, wh):
     assert sorted_rows(wh.facts(), "id") == [(10,), (30,)]
     assert [r.id for r in wh.held_report().collect()] == [20]
 
+
+
+def test_a_stored_warehouse_is_continued_by_name(spark, scratch):
+    first, later = feed(spark, DELIVERIES[1:], start_seq=2), feed(spark, DELIVERIES[:1])
+    name = "continued-" + scratch.rsplit("/", 1)[-1]
+    Warehouse.named(spark, name).run(feed(spark, COURIERS), first)
+    wh = Warehouse.named(spark, name)
+    report = wh.load_arrivals(feed(spark, []), later)  # a row landed late at a lower position
+    assert report.touched_months == [(2023, 1)]
+    assert sorted_rows(wh.ledger_months(report.touched_months), "courier_id", "orders_count") == [(1, 1)]
+    assert wh.ledger().count() == 3
+    assert wh.load_arrivals(feed(spark, []), later).touched_months == []
+    assert wh.ledger_months([]).count() == 0
+
+
+def test_dimensions_report_the_staged_rows_they_reject(spark, wh):
+    rows = [delivery("o1"), delivery("o2", address=None, total="abc"), delivery("o3", rate=4.7)]
+    wh.stage_feed(feed(spark, rows), "deliveries")
+    wh.star_schema_load(facts=False, dimensions=("addresses", "orders"))
+    assert sorted_rows(wh.read("invalid_addresses")) == [(2, ["address"])]
+    assert sorted_rows(wh.read("invalid_orders")) == [(2, ["sum"])]
+    wh.star_schema_load(facts=False, dimensions=("deliveries",))
+    assert sorted_rows(wh.read("invalid_deliveries")) == [(3, ["rate"])]
+    assert wh.read("orders").count() == 2
