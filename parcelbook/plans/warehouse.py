@@ -416,10 +416,9 @@ class Warehouse:
 
     @staticmethod
     def _by_month(facts: DataFrame) -> DataFrame:
-        """Facts with their partition columns; rows of a month go together, in as many files as they need."""
+        """Facts with their partition columns."""
         ts = F.col("order_ts")
-        dated = facts.withColumns({"order_year": C.settlement_year(ts), "order_month": C.settlement_month(ts)})
-        return dated.hint("rebalance", *FACT_PARTITIONS)
+        return facts.withColumns({"order_year": C.settlement_year(ts), "order_month": C.settlement_month(ts)})
 
     def drain_facts(self, batch_size: int = 1000) -> RunReport:
         """Load facts in bounded batches after the fact cursor, holding the

@@ -149,7 +149,7 @@ def test_a_stored_warehouse_is_continued_by_name(spark, scratch):
     Warehouse.named(spark, name).run(feed(spark, COURIERS), first)
     wh = Warehouse.named(spark, name)
     report = wh.load_arrivals(feed(spark, []), later)  # a row landed late at a lower position
-    assert report.touched_months == [(2023, 1)]
+    assert report.touched_months == [(2023, 1)], report
     assert sorted_rows(wh.ledger_months(report.touched_months), "courier_id", "orders_count") == [(1, 1)]
     assert wh.ledger().count() == 3
     assert wh.load_arrivals(feed(spark, []), later).touched_months == []
