@@ -4,6 +4,7 @@ data and cursor, late couriers, late orders and emptied months.
 All payloads here are made up for the tests."""
 
 import datetime as dt
+import uuid
 from decimal import Decimal
 
 import pytest
@@ -143,9 +144,9 @@ def test_rows_staged_late_at_a_lower_position_become_facts(spark, wh):
 
 
 
-def test_a_stored_warehouse_is_continued_by_name(spark, scratch):
+def test_a_stored_warehouse_is_continued_by_name(spark):
     first, later = feed(spark, DELIVERIES[1:], start_seq=2), feed(spark, DELIVERIES[:1])
-    name = "continued-" + scratch.rsplit("/", 1)[-1]
+    name = f"continued-{uuid.uuid4().hex}"  # a later session would find the same name again
     Warehouse.named(spark, name).run(feed(spark, COURIERS), first)
     wh = Warehouse.named(spark, name)
     report = wh.load_arrivals(feed(spark, []), later)  # a row landed late at a lower position
