@@ -1,7 +1,9 @@
 """Toxicity of documents by two class-conditional Kneser-Ney language models.
 
 One model is counted on toxic, one on ordinary documents. A document's evidence
-is the difference of its log-likelihoods per word. Both models interpolate word
+is the difference of its log-likelihoods per word, compared with what the
+common words of ordinary text among them say, such as articles: these show the
+language and subject of a text, but are no insults. Both models interpolate word
 pairs, words and, at the bottom, one distribution that they share: how many
 different words stand before a word anywhere in the corpus. Rare expressions so
 get nearly the same probability from both and carry little weight.
@@ -23,6 +25,7 @@ from parcelbook.llm.words import mix, slices, words
 
 PER_CLASS = 10_000
 LEAST_COUNT = 10
+COMMON_SHARE = 1e-4
 PADDING = 20
 MOST_WORDS = 35_000
 LEAST_PAIRS = 10
@@ -92,7 +95,8 @@ class Model:
     """Differences of log-probability (toxic less ordinary), split into terms that add up.
 
     A pair that is rare in both classes gets `context[previous] + word[word]`;
-    `pair` corrects this for the pairs in `pairs`. A logistic curve with `slope`
+    `pair` corrects this for the pairs in `pairs`. Words marked in `common` make
+    up at least `COMMON_SHARE` of ordinary text. A logistic curve with `slope`
     and `offset` turns evidence per word into a score, after it is held between
     `low` and `high`, so that odd texts with few different words do not bend it.
     """
@@ -102,26 +106,26 @@ class Model:
     context: np.ndarray
     pairs: np.ndarray
     pair: np.ndarray
+    common: np.ndarray
     slope: float = 1.0
     offset: float = 0.0
     low: float = -np.inf
     high: float = np.inf
 
     def evidence(self, texts: pa.Array) -> np.ndarray:
-        """Mean difference per word of each text, less its median; 0 without words.
+        """Mean difference per word of each text, less that of its common words; 0 without words.
 
-        The median takes out what the language or subject of a text alone says;
-        `PADDING` words without evidence keep very short texts near 0.
+        The common words take out what the language or subject of a text alone
+        says; `PADDING` more without evidence keep a few of them from deciding.
         """
         ids, _, text = _ids(texts, self.vocabulary)
         codes = _pairs(ids, text)
         slot = np.minimum(np.searchsorted(self.pairs, codes), len(self.pairs) - 1)
         value = self.word[ids] + self.context[codes >> 32] + np.where(self.pairs[slot] == codes, self.pair[slot], 0)
         n = np.bincount(text, minlength=len(texts))
-        some = np.flatnonzero(n)
-        middle = np.zeros(len(texts))
-        middle[some] = value[np.lexsort((value, text))[(np.cumsum(n) - n + n // 2)[some]]]
-        return np.clip((np.bincount(text, value, len(texts)) - n * middle) / (n + PADDING), self.low, self.high)
+        common = self.common[ids]
+        reference = np.bincount(text, value * common, len(texts)) / (np.bincount(text, common, len(texts)) + PADDING)
+        return np.clip(np.bincount(text, value, len(texts)) / np.maximum(n, 1) - reference, self.low, self.high)
 
 
 def _model(vocabulary: np.ndarray, counts: DataFrame, before: np.ndarray) -> Model:
@@ -146,8 +150,11 @@ def _model(vocabulary: np.ndarray, counts: DataFrame, before: np.ndarray) -> Mod
         word.append(np.log(single))
         context.append(np.log(rest))
         pair.append(np.log(1 + high / (rest[left] * single[right])))
+    ordinary = by_left["ordinary"].to_numpy(float)
+    common = ordinary >= COMMON_SHARE * max(ordinary.sum(), 1)
+    common[0] = False  # rare words, insults among them
     return Model(
-        vocabulary, word[1] - word[0], context[1] - context[0], np.append(keys, np.iinfo(np.int64).max), np.append(pair[1] - pair[0], 0)
+        vocabulary, word[1] - word[0], context[1] - context[0], np.append(keys, np.iinfo(np.int64).max), np.append(pair[1] - pair[0], 0), common
     )
 
 

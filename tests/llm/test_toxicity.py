@@ -36,6 +36,15 @@ def test_unseen_documents_are_told_apart(spark, documents):
     assert np.array_equal(model.evidence(pa.array([], pa.string())), [])
 
 
+def test_texts_made_up_of_insults_are_toxic(spark, documents):
+    data = rows(random.Random(6), 800)
+    model = train(documents([(i, t) for i, t, _ in data]), spark.createDataFrame([(i, y) for i, _, y in data], "doc_id long, label int"))
+    # made-up insults, alone, repeated, and in most of a text
+    texts = ["Zorgface", "blurgh! " * 40, "the Zorgface blurgh!", "Zorgface blurgh! Zorgface of blurgh!"]
+    got = {r.doc_id: r.score for r in score(documents([*enumerate(texts), (10, "lamp"), (11, "the " * 40)]), model).collect()}
+    assert min(got[i] for i in range(4)) > 0.5 > max(got[10], got[11])
+
+
 def test_without_labels_nothing_is_toxic(spark, documents):
     model = train(documents([(1, "a b")]), spark.createDataFrame([], "doc_id long, label int"))
     assert score(documents([(1, "a b"), (2, None)]), model).where("score > 0.5").count() == 0
