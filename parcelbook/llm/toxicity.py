@@ -27,7 +27,6 @@ PER_CLASS = 10_000
 LEAST_COUNT = 10
 COMMON_SHARE = 1e-4
 PADDING = 20
-MOST_WORDS = 35_000
 LEAST_PAIRS = 10
 DISCOUNT = 0.75
 SKETCHES = 4
@@ -172,9 +171,7 @@ def train(docs: DataFrame, labels: DataFrame, per_class: int = PER_CLASS) -> Mod
     total = [F.sum("ordinary").alias("ordinary"), F.sum("toxic").alias("toxic")]
     frequent = counted.mapInArrow(_count(None), schema).groupBy("key").agg(*total)
     frequent = stored(frequent.select("key", (F.col("ordinary") + F.col("toxic")).alias("n")).where(f"n >= {LEAST_COUNT}"), "frequent")
-    # rarer words share one entry; no more than MOST_WORDS words can have such a share of all
-    least = (frequent.agg(F.sum("n")).first()[0] or 0) / MOST_WORDS
-    frequent = frequent.where(F.col("n") >= least)
+    # rarer words share one entry
     vocabulary = np.append(np.sort(frequent.select("key").toPandas()["key"].to_numpy(np.int64)), np.iinfo(np.int64).max)
     pairs = stored(counted.mapInArrow(_count(vocabulary), schema).groupBy("key").agg(*total), "pairs")
 

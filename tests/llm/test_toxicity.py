@@ -1,5 +1,6 @@
 import os
 import random
+from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
@@ -45,6 +46,15 @@ def test_texts_made_up_of_insults_are_toxic(spark, documents):
     assert min(got[i] for i in range(4)) > 0.5 > max(got[10], got[11])
 
 
+def test_a_rare_insult_counts_in_a_large_corpus(spark, documents):
+    rng = random.Random(7)
+    # every second text is labelled toxic; 30 of these hold a made-up insult once
+    data = [(i, " ".join(rng.choices("the a of in tree lamp river goes by quiet night".split(), k=4000)) + " Zorgface" * (i % 2 and i < 60)) for i in range(400)]
+    model = train(documents(data), spark.createDataFrame([(i, i % 2) for i, _ in data], "doc_id long, label int"))
+    insult, unknown = replace(model, low=-np.inf, high=np.inf).evidence(pa.array(["Zorgface", "unknown"]))
+    assert insult > unknown + 1
+
+
 def test_without_labels_nothing_is_toxic(spark, documents):
     model = train(documents([(1, "a b")]), spark.createDataFrame([], "doc_id long, label int"))
     assert score(documents([(1, "a b"), (2, None)]), model).where("score > 0.5").count() == 0
