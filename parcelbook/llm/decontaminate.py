@@ -19,13 +19,16 @@ CONTAINMENT = 0.8
 BROADCAST_BYTES = 64 << 20
 
 
+def _words(text: Column) -> Column:
+    return F.filter(F.split(F.lower(F.coalesce(text, F.lit(""))), r"[^\p{L}\p{N}]+"), lambda w: w != "")
+
+
 def shingle_hashes(text: Column, size: int = SHINGLE_WORDS) -> Column:
     """Hashes of `size` consecutive words; a shorter text is one shingle, one without words has none.
 
     Words are letters and digits in lower case, so marks and spacing do not matter.
     """
-    words = F.filter(F.split(F.lower(F.coalesce(text, F.lit(""))), r"[^\p{L}\p{N}]+"), lambda w: w != "")
-    hashes = F.transform(words, lambda w: F.xxhash64(w))
+    hashes = F.transform(_words(text), lambda w: F.xxhash64(w))
 
     def shingles(h: Column) -> Column:
         starts = F.sequence(F.lit(0), F.greatest(F.size(h) - size, F.lit(0)))
@@ -46,19 +49,24 @@ def contained_items(docs: DataFrame, items: DataFrame, containment: float = CONT
 
     `docs` has (doc_id, text), `items` (item_id, text). Containment is the share of
     the item's different shingles that also stand in the document. Null and empty
-    texts match nothing; rows without an id are left out; a repeated id counts as
+    texts match nothing; an item of fewer than `shingle_words` words must stand in
+    the document as a whole. Rows without an id are left out; a repeated id counts as
     one document or item.
     """
     texts = docs.where("doc_id IS NOT NULL").select("doc_id", "text")
     named = items.where("item_id IS NOT NULL").select("item_id", F.explode(shingle_hashes(F.col("text"), shingle_words)).alias("shingle"))
     sets = named.groupBy("item_id").agg(F.array_sort(F.collect_set("shingle")).alias("all")).withColumn("n", F.size("all"))
     needed = F.ceil(F.lit(containment) * F.col("n")).cast("int")
+    length = F.size(_words(F.col("text")))
+    # fewer than shingle_words rows
+    shorter = [row[0] for row in items.select(length.alias("n")).where((F.col("n") > 0) & (F.col("n") < shingle_words)).distinct().collect()]
+    every = F.explode(F.concat(*(shingle_hashes(F.col("text"), k) for k in [shingle_words, *shorter]))).alias("shingle")
     sketches = stored(sets.select(F.explode(F.slice("all", 1, F.col("n") - needed + 1)).alias("shingle")).distinct(), "sketches")
     full = stored(sets.select("item_id", "n", F.explode("all").alias("shingle")), "items")
 
-    held = texts.select("doc_id", F.explode(shingle_hashes(F.col("text"), shingle_words)).alias("shingle"))
+    held = texts.select("doc_id", every)
     found = stored(_looked_up(held, sketches, 16).select("doc_id").distinct(), "candidates")
-    held = texts.join(found, "doc_id").select("doc_id", F.explode(shingle_hashes(F.col("text"), shingle_words)).alias("shingle"))
+    held = texts.join(found, "doc_id").select("doc_id", every)
     shared = _looked_up(held, full, 40).select("doc_id", "item_id", "n", "shingle").distinct()
     return (
         shared.groupBy("doc_id", "item_id", "n").agg(F.count("*").alias("found")).where(F.col("found") >= needed)

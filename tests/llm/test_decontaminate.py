@@ -27,7 +27,7 @@ def test_matches_brute_force(spark, documents):
     got = {(r.doc_id, r.item_id): round(r.containment, 9) for r in contained_items(documents(rows).withColumnRenamed("lang", "shingle"), bench).collect()}
     want = {}
     for i, text in rows:
-        held = shingles(text)
+        held = set().union(*(shingles(text, n) for n in range(1, 6)))  # an item of fewer than 5 words is one shingle
         for j, item in items:
             own = shingles(item)
             if j is not None and own and len(own & held) >= 0.8 * len(own):
