@@ -1,14 +1,7 @@
-import os
-
 import pytest
 from pyspark.sql import SparkSession
 
 
-def data_dir(scale: str) -> str:
-    """A folder of landed tables; TEST_DATA_DIR holds sf0.001, sf0.01, sf0.1."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], scale)
-
-
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     session = (

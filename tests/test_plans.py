@@ -9,7 +9,7 @@ from parcelbook.operators import ledger as L
 from parcelbook.operators import quality as Q
 from parcelbook.schemas import FACTS
 
-from conftest import data_dir
+from helpers import data_dir
 
 
 def _plan(df):

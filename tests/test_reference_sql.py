@@ -5,7 +5,7 @@ import pytest
 
 from parcelbook import jobs, reference_sql
 
-from conftest import data_dir
+from helpers import data_dir
 
 NAMES = reference_sql.available()
 

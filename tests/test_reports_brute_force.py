@@ -9,7 +9,7 @@ import pytest
 
 from parcelbook import jobs
 
-from conftest import data_dir
+from helpers import data_dir
 
 
 @pytest.fixture(scope="module")
