@@ -15,7 +15,7 @@ import pyarrow as pa
 
 SPACE = np.zeros(256, bool)
 SPACE[[9, 10, 11, 12, 13, 32]] = True
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 1 << 20
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _STEP = np.uint64(0xD1342543DE82EF95)
 
@@ -82,26 +82,25 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-def _powers(base: np.uint64, n: int) -> np.ndarray:
-    return np.concatenate((np.ones(1, np.uint64), np.multiply.accumulate(np.full(n, base, np.uint64))))
+_LOW = 1 << 12
 
 
-_cache: dict[tuple[int, int], np.ndarray] = {}
-
-
-def _table(base: np.uint64, n: int) -> np.ndarray:
-    size = 1 << max(16, int(n).bit_length())
-    key = (int(base), size)
-    if size > 8 << 20:
-        return _powers(base, n)
-    if key not in _cache:
-        _cache[key] = _powers(base, size)
-    return _cache[key]
+def _powers(base: np.uint64, n: int) -> tuple[np.ndarray, np.ndarray]:
+    """Tables whose products high[i // _LOW] * low[i % _LOW] are base ** i, for every i up to n."""
+    run = lambda b, count: np.concatenate((np.ones(1, np.uint64), np.multiply.accumulate(np.full(count, b, np.uint64))))
+    low = run(base, _LOW)
+    return run(low[-1], n // _LOW + 1), low[:-1]
 
 
 def span_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray, base: np.uint64 = _BASE) -> np.ndarray:
     """A hash of values[start:end] per span: equal sequences hash alike wherever they stand."""
-    inverse = np.uint64(pow(int(base), -1, 1 << 64))
     n = len(values)
-    total = np.concatenate((np.zeros(1, np.uint64), np.cumsum(values * _table(base, n)[:n], dtype=np.uint64)))
-    return mix((total[ends] - total[starts]) * _table(inverse, n)[starts] + (ends - starts).astype(np.uint64) * _STEP)
+    high, low = _powers(base, n)
+    total = np.zeros(n + 1, np.uint64)
+    for i in range(0, n, _LOW):  # piece by piece, so that one array of this length is held besides the values
+        part = values[i : i + _LOW]
+        total[i + 1 : i + 1 + len(part)] = part * (low[: len(part)] * high[i // _LOW])
+    np.cumsum(total, out=total)
+    high, low = _powers(np.uint64(pow(int(base), -1, 1 << 64)), n)
+    back = high[starts // _LOW] * low[starts % _LOW]
+    return mix((total[ends] - total[starts]) * back + (ends - starts).astype(np.uint64) * _STEP)
