@@ -23,12 +23,12 @@ QUERIES_PER_PACK = 2048
 SCALE = 256
 
 
-def quantized(vectors: DataFrame, id_col: str = "vec_id", vector_col: str = "embedding", scale: int = SCALE) -> DataFrame:
-    """(id, terms) with terms floor(scale * x); vectors that are null or hold null or non-finite values are left out."""
+def quantized(vectors: DataFrame, id_col: str = "vec_id", vector_col: str = "embedding", scale: int = SCALE, keep: tuple[str, ...] = ()) -> DataFrame:
+    """(id, terms), and the columns to `keep`, with terms floor(scale * x); vectors that are null or hold null or non-finite values are left out."""
     x = F.col(vector_col)
     sound = x.isNotNull() & F.forall(x, lambda v: F.coalesce(v.isNotNull() & ~F.isnan(v) & (F.abs(v) < float("inf")), F.lit(False)))
     terms = F.transform(x, lambda v: F.floor(v.cast("double") * scale).cast("long"))
-    return vectors.where(sound & F.col(id_col).isNotNull()).select(F.col(id_col).cast("long").alias("id"), terms.alias("terms"))
+    return vectors.where(sound & F.col(id_col).isNotNull()).select(F.col(id_col).cast("long").alias("id"), terms.alias("terms"), *keep)
 
 
 def _packed(size: int):
