@@ -14,6 +14,7 @@ from parcelbook.llm import (
     chat_format,
     decontaminate,
     exact_search,
+    license_scan,
     line_quality,
     personal_data,
     simhash_dedup,
@@ -110,3 +111,8 @@ def personal_data_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
     kinds = F.transform(exact, lambda s: s.kind)
     counts = [(F.size(kinds) - F.size(F.array_remove(kinds, k))).cast("long").alias(f"n_{k}") for k in personal_data.KINDS]
     return rows.select("doc_id", *counts, F.sha2(listed(exact), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"))
+
+
+def license_notices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per document, which license notices stand in it and where the plain ones begin and end."""
+    return license_scan.scan(_table(spark, tables_dir, "documents"))
