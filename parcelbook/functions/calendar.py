@@ -67,6 +67,22 @@ def settlement_time(ts: Column) -> Column:
     )
 
 
+def month_number(ts: Column) -> Column:
+    """Months counted through all years, so that neighbouring months differ by one."""
+    return (F.year(ts) * 12 + F.month(ts) - 1).cast("int")
+
+
+def first_run(arrived: Column) -> Column:
+    """Number of the month whose settlement is the first to start at or after ``arrived``."""
+    since = dt.timedelta(days=SETTLEMENT_DAY - 1, hours=SETTLEMENT_TIME.hour, minutes=SETTLEMENT_TIME.minute)
+    return month_number(arrived - F.lit(since + dt.timedelta(microseconds=1)))
+
+
+def run_time(number: Column) -> Column:
+    """When the month with this number is settled."""
+    return settlement_time(F.make_timestamp_ntz(F.floor(number / 12), number % 12 + 1, F.lit(1), F.lit(0), F.lit(0), F.lit(0)))
+
+
 def micros_between(start: Column, end: Column) -> Column:
     """Microseconds from ``start`` to ``end`` (negative if end is earlier).
 

@@ -11,6 +11,7 @@ and return the tables read back.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,6 +26,7 @@ from parcelbook.operators import quality as Q
 from parcelbook.operators import reports as R
 from parcelbook.operators import staging as S
 from parcelbook.operators.star import StarSchema
+from parcelbook.plans import periodic as PR
 from parcelbook.plans.storage import fresh_folder
 from parcelbook.plans.warehouse import Warehouse
 from parcelbook.schemas import MONEY_SQL
@@ -464,6 +466,19 @@ def month_overwrite(spark: SparkSession, tables_dir: str, year: int | None = Non
     return wh.ledger()
 
 
+def scheduled_settlement(spark: SparkSession, tables_dir: str, name: str | None = None) -> DataFrame:
+    """Every month as it was settled at its time, from what had arrived by then, in the ledger
+    stored under ``name`` (a new one if none is given)."""
+    name = name or f"settled-{uuid.uuid4().hex[:12]}"
+    PR.settle_on_time(Warehouse.named(spark, name), feeds.courier_feed(spark, tables_dir), feeds.delivery_feed(spark, tables_dir))
+    return Warehouse.named(spark, name).ledger()
+
+
+def payment_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What each monthly run pays: the new month, and what earlier months owe or were overpaid."""
+    return PR.pay(_warehouse(spark, "payments"), feeds.courier_feed(spark, tables_dir), feeds.delivery_feed(spark, tables_dir))
+
+
 def month_restatement(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Re-settle the stored months that received deliveries after they were
     settled; write them over the stored ledger and return their rows."""

@@ -20,10 +20,11 @@ def _errors(*checks: tuple[str, F.Column]) -> F.Column:
 
 
 def courier_rows(staged_couriers: DataFrame) -> DataFrame:
-    """Staged couriers with the name typed: id, courier_id, name."""
+    """Staged couriers with the name typed: id, courier_id, name, and columns beyond those of staging."""
     v = F.col("_v")
-    parsed = J.with_parsed(staged_couriers.select("id", "object_key", "object_value"), "object_value")
-    return parsed.select("id", F.col("object_key").alias("courier_id"), J.text(v, "name").alias("name"))
+    extra = [c for c in staged_couriers.columns if c not in ("id", "object_key", "object_value", "fetched_at")]
+    parsed = J.with_parsed(staged_couriers.select("id", "object_key", "object_value", *extra), "object_value")
+    return parsed.select("id", F.col("object_key").alias("courier_id"), J.text(v, "name").alias("name"), *extra)
 
 
 def dim_couriers(staged_couriers: DataFrame) -> DataFrame:

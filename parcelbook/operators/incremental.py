@@ -18,6 +18,7 @@ from parcelbook.operators import staging as S
 
 STG = "stg"
 DDS = "dds"
+CDM = "cdm"
 DELIVERIES_OFFSET = "deliveries_offset"
 COURIERS_OFFSET = "couriers_offset"
 
