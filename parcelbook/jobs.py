@@ -140,8 +140,7 @@ def backlog_drain(spark: SparkSession, tables_dir: str, batch_size: int = 1000)
 
 def late_dimension_gate(spark: SparkSession, tables_dir: str, batch_size: int = 1000) -> DataFrame:
     """The rows that block the first held batch of the bounded-batch fact loader, and what each lacks."""
-    _, blocking, _ = X.bounded_drain(star(spark, tables_dir).resolved, batch_size)
-    return blocking
+    return X.to_held(X.bounded_drain(star(spark, tables_dir).resolved, batch_size).held)
 
 
 def month_filter(spark: SparkSession, tables_dir: str, year: int | None = None, month: int | None = None) -> DataFrame:

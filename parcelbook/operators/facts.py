@@ -12,11 +12,14 @@ the row's own validity as an order, which saves a fact-sized join.
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from parcelbook.operators import dimensions as D
 from parcelbook.operators.joins import DEFAULT_HOT_SHARE, hot_keys_by_column, lookup
+from parcelbook.operators.ranks import with_ranks
 
 # Columns a fact candidate carries: the delivery-dimension row plus the keys
 # and order measures of its staged row.
@@ -85,7 +88,12 @@ def to_facts(resolved: DataFrame, keep: list[str] | None = None) -> DataFrame:
 
 def to_held(resolved: DataFrame) -> DataFrame:
     """Unresolved candidates with what each lacks."""
-    return resolved.where(~is_resolved()).select(
+    return with_missing(resolved.where(~is_resolved()))
+
+
+def with_missing(resolved: DataFrame) -> DataFrame:
+    """Candidates with what each lacks, if anything."""
+    return resolved.select(
         "id",
         "delivery_id",
         F.col("courier_id").alias("courier_key"),
@@ -112,37 +120,23 @@ def resolve_fact_keys(parsed: DataFrame, deliveries: DataFrame, couriers: DataFr
     )
 
 
-def bounded_drain(resolved: DataFrame, batch_size: int = 1000) -> tuple[DataFrame, DataFrame, int | None]:
-    """Load facts the way a bounded-batch loader does: from cursor 0, take
-    the ``batch_size`` lowest ids above the cursor; load the batch if every
-    row resolves, else hold the whole batch and stop.
+@dataclass
+class Drain:
+    """Batches of candidates in id order, up to the first that cannot be loaded."""
 
-    Returns (emitted facts, blocking rows of the held batch, fact cursor).
-    The end state is found with a few scalar aggregations and top-k reads
-    bounded by ``batch_size``, never a global sort:
-      u = lowest unresolved id, r = candidates below u,
-      emitted = the first (r div n) * n candidates in id order.
-    """
-    n = int(batch_size)
-    keyed = resolved.select("id", is_resolved().alias("_ok")).persist()
-    u = keyed.where(~F.col("_ok")).agg(F.min("id")).first()[0]
-    if u is None:
-        facts = to_facts(resolved)
-        cursor = keyed.agg(F.max("id")).first()[0] or 0
-        keyed.unpersist()
-        return facts, to_held(resolved.limit(0)), cursor
-    below = keyed.where(F.col("id") < u)
-    r = below.count()
-    partial = r - (r // n) * n
-    if partial > 0:
-        cutoff = below.orderBy(F.col("id").desc()).limit(partial).agg(F.min("id")).first()[0]
-    else:
-        cutoff = u
-    emitted = resolved.where(F.col("id") < cutoff)
-    held_batch_last = (
-        keyed.where(F.col("id") >= cutoff).orderBy("id").limit(n).agg(F.max("id")).first()[0]
-    )
-    blocking = to_held(resolved.where((F.col("id") >= cutoff) & (F.col("id") <= held_batch_last)))
-    cursor = 0 if r - partial == 0 else below.where(F.col("id") < cutoff).agg(F.max("id")).first()[0]
-    keyed.unpersist()
-    return to_facts(emitted), blocking, cursor
+    facts: DataFrame
+    ends: DataFrame  # (batch, id): the highest id of each loaded batch, batches counted from 1
+    held: DataFrame  # the whole batch that stays back, resolved as it is
+
+
+def bounded_drain(resolved: DataFrame, batch_size: int = 1000) -> Drain:
+    """Load facts the way a bounded-batch loader does: take the ``batch_size``
+    lowest ids above the cursor; load the batch if every row resolves, else hold
+    the whole batch and stop. Distributed ranks tell each row its batch, so all
+    batches are settled at once."""
+    ranked = with_ranks(resolved, "id")
+    rows = ranked.withColumn("batch", F.floor((F.col("rank") - 1) / int(batch_size)) + 1)
+    first = rows.where(~is_resolved()).agg(F.min("batch")).first()[0]
+    loaded = rows if first is None else rows.where(F.col("batch") < first)
+    ends = loaded.groupBy("batch").agg(F.max("id").alias("id"))
+    return Drain(to_facts(loaded), ends, rows.where(F.lit(False) if first is None else F.col("batch") == first))

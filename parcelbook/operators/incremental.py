@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from parcelbook.operators import staging as S
+from parcelbook.operators.ranks import with_ranks
 
 STG = "stg"
 DDS = "dds"
@@ -107,15 +108,10 @@ def batch_new_keys(feed: DataFrame, t: dt.datetime, key_field: str = "order_id")
     return fresh.select("seq", F.col("object_key").alias(key_field), "payload").dropDuplicates(["seq"])
 
 
-def surrogate_keys(rows: DataFrame, order_col: str, stored_max: int = 0, partitions: int | None = None) -> DataFrame:
-    """Give rows new ids: unique, above ``stored_max``, increasing with
-    ``order_col``. Rows are range-partitioned on ``order_col`` and sorted in
-    each partition, so the partition-prefixed monotonic id rises with the
-    order; ids are not dense. One shuffle, no single-task global sort."""
-    ranged = rows.repartitionByRange(partitions, order_col) if partitions else rows.repartitionByRange(order_col)
-    return ranged.sortWithinPartitions(order_col).withColumn(
-        "id", F.monotonically_increasing_id() + F.lit(int(stored_max) + 1)
-    )
+def surrogate_keys(rows: DataFrame, order_col: str, stored_max: int = 0) -> DataFrame:
+    """Give rows new ids: the numbers that follow ``stored_max``, in the order of ``order_col``."""
+    ranked = with_ranks(rows, order_col, "_rank")
+    return ranked.withColumn("id", F.col("_rank") + F.lit(int(stored_max))).drop("_rank")
 
 
 def bounded_batch(staged: DataFrame, cursor: int = 0, n: int = 1000) -> DataFrame:

@@ -46,3 +46,9 @@ def named_folder(spark: SparkSession, name: str) -> str:
     checkpoint folder, where a later session finds it again."""
     shared = spark.conf.get(CHECKPOINT_KEY, None) or checkpoint_root(spark)
     return f"{shared.rstrip('/')}/warehouses/{name}"
+
+
+def folder_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a folder is there, asked of the file system that holds it."""
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(folder)

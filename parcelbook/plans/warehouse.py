@@ -37,7 +37,7 @@ from parcelbook.operators import incremental as I
 from parcelbook.operators import ledger as L
 from parcelbook.operators import staging as S
 from parcelbook.operators.joins import DEFAULT_HOT_SHARE
-from parcelbook.plans.storage import named_folder
+from parcelbook.plans.storage import folder_exists, named_folder
 
 STAGED_STORED = StructType(SC.STAGED.fields + [SC.FEED["fetched_at"]])
 
@@ -77,8 +77,8 @@ HELD_SCHEMA = StructType(
 )
 
 
-# What Spark says of a table whose folder is missing, or holds no finished file.
-NOT_WRITTEN = ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA")
+# What Spark says of a table whose folder holds no finished file.
+NOT_WRITTEN = "UNABLE_TO_INFER_SCHEMA"
 
 UNSETTLED = "order_year int, order_month int, noted_at bigint, settled boolean"
 
@@ -132,10 +132,12 @@ class Warehouse:
 
     def _stored(self, table: str) -> DataFrame | None:
         """A stored table; None before its first write. An unreadable table is an error."""
+        if not folder_exists(self.spark, self.path(table)):
+            return None
         try:
             return self.spark.read.parquet(self.path(table))
         except AnalysisException as exc:
-            if exc.getCondition() not in NOT_WRITTEN:
+            if exc.getCondition() != NOT_WRITTEN:
                 raise
             return None
 
@@ -424,9 +426,9 @@ class Warehouse:
         """Load facts in bounded batches after the fact cursor, holding the
         first batch in which any delivery lacks a dimension, together with
         every later one (the whole-batch rule; ``star_schema_load`` holds
-        single rows instead). Emitted facts are appended, the blocking rows
-        of the held batch are recorded, and the cursor, saved last, moves to
-        the last emitted id. Use one of the two fact modes per warehouse."""
+        single rows instead). Facts are appended first, then a cursor for each
+        loaded batch, the last of which names the table of the held batch. Use
+        one of the two fact modes per warehouse."""
         report = RunReport()
         cursor = self.cursor(FACTS_DDS)
         deliveries = self.read("deliveries", SC.DELIVERIES).where(F.col("id") > cursor)
@@ -435,10 +437,10 @@ class Warehouse:
         resolved = X.resolve(
             X.candidates(parsed), self.read("couriers", SC.COURIERS), self.read("addresses", SC.ADDRESSES),
             self.hot_share, parsed,
-        ).checkpoint(eager=True)
-        emitted, blocking, last = X.bounded_drain(resolved, batch_size)
-        self._note_months(emitted)
-        emitted = self._unstored(emitted, "fct_deliveries", "id")  # a run that stopped before its cursor has stored some
+        )
+        drain = X.bounded_drain(resolved, batch_size)
+        self._note_months(drain.facts)
+        emitted = self._unstored(drain.facts, "fct_deliveries", "id")  # a run that stopped before its cursor has stored some
         emitted = self._by_month(emitted)
         obs = Observation("drained")
         observed = emitted.observe(
@@ -448,12 +450,24 @@ class Warehouse:
         report.appended["fct_deliveries"] = int(obs.get.get("n", 0))
         report.touched_months = sorted((r[0], r[1]) for r in obs.get.get("months") or [])
         folder = f"blocked/{uuid.uuid4().hex[:12]}"
-        blocking.write.parquet(self.path(folder))
-        new_cursor = max(cursor, last or 0)
-        self.save_cursors({FACTS_DDS: new_cursor}, {FACTS_DDS: {"blocked": folder}})
-        report.cursors[FACTS_DDS] = new_cursor
+        X.with_missing(drain.held).write.parquet(self.path(folder))
+        last = self._save_batch_cursors(drain.ends)
+        report.cursors[FACTS_DDS] = max(cursor, last)
+        self.save_cursors({FACTS_DDS: report.cursors[FACTS_DDS]}, {FACTS_DDS: {"blocked": folder}})
         return report
 
+    def _save_batch_cursors(self, ends: DataFrame) -> int:
+        """Append the fact cursor after each batch but the last, whose id is returned.
+        There may be many batches, so their rows are written where they are."""
+        count, last = ends.agg(F.count("*"), F.max("id")).first()
+        saved = self.read("cursors", SC.CURSOR).agg(F.max("id")).first()[0] or 0
+        layer, key = FACTS_DDS
+        settings = F.to_json(F.create_map(F.lit(key), F.col("id").cast("string")))
+        now = F.lit(dt.datetime.now().strftime("%Y-%m-%d %H:%M:%S")).cast("timestamp_ntz")
+        rows = ends.where(F.col("batch") < count).select(F.col("batch") + saved, F.lit(layer), F.lit(key), settings, now)
+        self._append(rows.toDF(*SC.CURSOR.fieldNames()), "cursors")
+        return last or 0
+
     def fact_key_audit(self) -> DataFrame:
         """Stored facts whose order, courier or address id has no stored dimension row."""
         from parcelbook.operators.quality import fact_foreign_keys
@@ -463,11 +477,15 @@ class Warehouse:
             self.read("addresses", SC.ADDRESSES),
         )
 
-    def blocked_report(self) -> DataFrame:
-        """Blocking rows of the batch the last ``drain_facts`` held."""
+    def held_batch(self) -> DataFrame:
+        """All deliveries of the batch that the last ``drain_facts`` held, with what each lacks, if anything."""
         folder = self._cursor_settings(FACTS_DDS).get("blocked")
         return self.read(folder, SC.HELD) if folder else self.spark.createDataFrame([], SC.HELD)
 
+    def blocked_report(self) -> DataFrame:
+        """The deliveries that keep the held batch back."""
+        return self.held_batch().where("order_missing OR courier_missing OR address_missing")
+
     # -- ledger ------------------------------------------------------------
 
     def facts(self) -> DataFrame:

@@ -4,6 +4,7 @@ data and cursor, late couriers, late orders and emptied months.
 All payloads here are made up for the tests."""
 
 import datetime as dt
+import json
 import uuid
 from decimal import Decimal
 
@@ -125,6 +126,23 @@ def test_drained_facts_are_not_stored_twice(spark, wh, monkeypatch):
     assert sorted_rows(wh.facts(), "id") == [(1,), (2,), (3,)]
 
 
+@pytest.mark.parametrize("size", [1, 2, 3, 7])
+def test_facts_are_drained_batch_by_batch(spark, wh, size):
+    couriers = {i: "c9" if i in (8, 9) else "c1" for i in range(1, 12)}  # no such courier
+    wh.staging_run(feed(spark, COURIERS), feed(spark, [delivery(f"o{i}", courier_id=c) for i, c in couriers.items()]))
+    wh.star_schema_load(facts=False)
+    wh.drain_facts(size)
+    ids, loaded, cursors = list(couriers), [], []
+    while (batch := [i for i in ids if i > max(loaded, default=0)][:size]) and not any(couriers[i] == "c9" for i in batch):
+        loaded += batch
+        cursors.append(batch[-1])
+    assert sorted_rows(wh.facts(), "id") == [(i,) for i in loaded]
+    saved = wh.read("cursors").where("workflow_key = 'fct_deliveries_offset'").orderBy("id").collect()
+    assert [int(json.loads(r.workflow_settings)[r.workflow_key]) for r in saved] == (cursors or [0])
+    assert sorted_rows(wh.held_batch(), "id") == [(i,) for i in batch]
+    assert sorted_rows(wh.blocked_report(), "id", "courier_missing") == [(i, True) for i in batch if i in (8, 9)]
+
+
 def test_a_failed_feed_is_raised_after_the_other_is_loaded(spark, wh):
     with pytest.raises(FeedError, match="couriers"):
         wh.run(spark.range(3), feed(spark, DELIVERIES))
