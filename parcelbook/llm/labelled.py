@@ -12,7 +12,7 @@ ONE_IN = 5
 
 
 def labelled_sample(docs: DataFrame, labels: DataFrame, per_class: int) -> tuple[DataFrame, dict[int, int]]:
-    """(text, label, test) of equally many documents of each class, and how many labels each class has.
+    """(text, label, test) of labelled documents, and how many labels each class has.
 
     `labels` has (doc_id, label) with label 0 or 1; other rows are ignored. At most
     `per_class` of each class are chosen by a hash of their id, so the sample is
@@ -20,9 +20,8 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, per_class: int) -> tuple
     """
     labels = labels.where("label IN (0, 1) AND doc_id IS NOT NULL").select(F.col("doc_id").cast("long"), F.col("label").cast("long").alias("label"))
     sizes = dict(labels.groupBy("label").count().collect())
-    most = min(per_class, *(sizes.get(c, 0) for c in (0, 1)))
     mark = F.xxhash64("doc_id")
-    ones, zeros = (labels.where(F.col("label") == c).orderBy(mark, "doc_id").limit(most) for c in (1, 0))
+    ones, zeros = (labels.where(F.col("label") == c).orderBy(mark, "doc_id").limit(per_class) for c in (1, 0))
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
     # at most 2 * per_class rows of 16 bytes are broadcast
     chosen = texts.join(F.broadcast(stored(ones.union(zeros).dropDuplicates(["doc_id"]), "labelled")), "doc_id")

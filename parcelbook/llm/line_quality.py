@@ -125,19 +125,39 @@ def fit(features: np.ndarray, first: np.ndarray, label: np.ndarray, rounds: int
     return chain
 
 
+def _sampled_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Features of at most `MOST_LINES` neighbouring lines of each text, from a place that its hash chooses."""
+    for batch in slices(batches, "text"):
+        features, _, first = line_features(batch.column("text"))
+        sizes, mark = np.diff(first), batch.column("mark").to_numpy(zero_copy_only=False)
+        start = first[:-1] + mark % np.maximum(sizes - MOST_LINES + 1, 1)
+        rows = [features[a : a + min(n, MOST_LINES)].tobytes() for a, n in zip(start, sizes, strict=True)]
+        yield pa.record_batch([batch.column("label"), pa.array(rows, pa.binary())], ["label", "lines"])
+
+
 def train(docs: DataFrame, labels: DataFrame, per_class: int = PER_CLASS) -> Chain:
-    """Fit on a sample of at most `per_class` documents of each class and `MOST_LINES` lines of each.
+    """Fit on a sample of at most `per_class` documents of each class and `MOST_LINES` lines from any place of each.
 
-    `labels` has (doc_id, label), 1 for good. Without labels of both classes every score is 0.5.
+    `labels` has (doc_id, label), 1 for good. The features of a line and the scores that
+    the curve is fitted to come from whole texts. Without labels of both classes every score is 0.5.
     """
     chosen, sizes = labelled_sample(docs, labels, per_class)
-    line = F.array_join(F.slice(F.split("text", "\n", MOST_LINES + 1), 1, MOST_LINES), "\n")
-    rows = chosen.select(F.substring(line, 1, 20_000).alias("text"), "label", "test").toPandas()
-    learn, test = rows[~rows["test"].astype(bool)], rows[rows["test"].astype(bool)]
-    features, _, first = line_features(pa.array(learn["text"], pa.string()))
-    chain = fit(features, first, learn["label"].to_numpy(float))
+    marked = chosen.where("NOT test").select("text", "label", F.abs(F.xxhash64("text") % (1 << 31)).alias("mark"))
+    learn = marked.mapInArrow(_sampled_lines, "label long, lines binary").toPandas()
+    width = line_features(pa.array([""]))[0].shape[1]
+    parts = [np.frombuffer(x).reshape(-1, width) for x in learn["lines"]]
+    first = np.concatenate(([0], np.cumsum([len(p) for p in parts]))).astype(np.int64)
+    chain = fit(np.concatenate([np.zeros((0, width)), *parts]), first, learn["label"].to_numpy(float))
+
+    shared = docs.sparkSession.sparkContext.broadcast(chain)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, "text"):
+            yield pa.record_batch([batch.column("label"), pa.array(shared.value.evidence(batch.column("text")))], ["label", "evidence"])
+
+    test = chosen.where("test").select("text", "label").mapInArrow(run, "label long, evidence double").toPandas()
     y = test["label"].to_numpy(float)
-    chain.slope, chain.offset = logistic_fit(chain.evidence(pa.array(test["text"], pa.string())), y, class_weights(y, sizes))
+    chain.slope, chain.offset = logistic_fit(test["evidence"].to_numpy(float), y, class_weights(y, sizes))
     return chain
 
 

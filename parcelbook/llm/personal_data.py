@@ -251,7 +251,8 @@ def _added(text: str, tags: np.ndarray, covered: np.ndarray, offset: int) -> Ite
             piece = text[a:b]
             a, b = a + len(piece) - len(piece.lstrip()), a + len(piece.rstrip())
             kind, piece = int(tags[a]) - 1, text[a:b]
-            if ("@" in piece if kind == 0 else len(_digits(piece)) >= LEAST_DIGITS[KINDS[kind]]):
+            digits = _digits(piece)
+            if "@" in piece if kind == 0 else len(digits) >= LEAST_DIGITS[KINDS[kind]] and (KINDS[kind] != "card" or luhn(digits)):
                 yield kind, int(a) + offset, int(b) + offset
 
 

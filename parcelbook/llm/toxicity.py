@@ -112,13 +112,16 @@ class Model:
     high: float = np.inf
 
     def evidence(self, texts: pa.Array) -> np.ndarray:
-        """Mean difference per word of each text, less that of its common words; 0 without words.
+        """Mean difference per different word pair of each text, less that of its common words; 0 without words.
 
         The common words take out what the language or subject of a text alone
         says; `PADDING` more without evidence keep a few of them from deciding.
         """
         ids, _, text = _ids(texts, self.vocabulary)
         codes = _pairs(ids, text)
+        # a pair counts once in a text, so that one word said over and over does not decide
+        first = np.unique(mix(codes.view(np.uint64)) ^ mix(text.view(np.uint64) + np.uint64(1)), return_index=True)[1]
+        ids, codes, text = ids[first], codes[first], text[first]
         slot = np.minimum(np.searchsorted(self.pairs, codes), len(self.pairs) - 1)
         value = self.word[ids] + self.context[codes >> 32] + np.where(self.pairs[slot] == codes, self.pair[slot], 0)
         n = np.bincount(text, minlength=len(texts))
@@ -127,25 +130,34 @@ class Model:
         return np.clip(np.bincount(text, value, len(texts)) / np.maximum(n, 1) - reference, self.low, self.high)
 
 
+def _even(sizes: dict[str, int | None]) -> dict[str, float]:
+    """Factors that bring the sizes of all classes down to that of the smallest."""
+    return {c: min(n or 0 for n in sizes.values()) / max(size or 0, 1) for c, size in sizes.items()}
+
+
 def _model(vocabulary: np.ndarray, counts: DataFrame, before: np.ndarray) -> Model:
     """From rows (pair, ordinary, toxic), and the number of different words before each word."""
     n, classes = len(vocabulary) + 1, ("ordinary", "toxic")
-    kinds = [F.count(F.when(F.col(c) > 0, 1)).alias(f"{c}_kinds") for c in classes]
-    sums = [F.sum(c).alias(c) for c in classes]
-    by_word = counts.groupBy(F.col("key").bitwiseAND(F.lit(0xFFFFFFFF)).alias("id")).agg(*kinds).toPandas().set_index("id").reindex(range(n), fill_value=0)
-    by_left = counts.groupBy(F.shiftright("key", 32).alias("id")).agg(*kinds, *sums).toPandas().set_index("id").reindex(range(n), fill_value=0)
-    often = counts.where(F.greatest(*classes) >= LEAST_PAIRS).orderBy("key").toPandas()
+    kinds = {c: F.count(F.when(F.col(c) > 0, 1)) for c in classes}
+    # the larger class counts for no more than the smaller one, so that both leave as much to the shared counts
+    scale = _even(counts.agg(*(F.sum(c).alias(c) for c in classes)).first().asDict())
+    kinds_scale = _even(counts.agg(*(kinds[c].alias(c) for c in classes)).first().asDict())
+    of = lambda rows: rows.toPandas().set_index("id").reindex(range(n), fill_value=0).astype(float)
+    by_word = of(counts.groupBy(F.col("key").bitwiseAND(F.lit(0xFFFFFFFF)).alias("id")).agg(*(kinds[c].alias(c) for c in classes)))
+    left = counts.groupBy(F.shiftright("key", 32).alias("id"))
+    by_left = of(left.agg(*(F.sum(c).alias(c) for c in classes), *(F.sum(F.least(F.col(c) * scale[c], F.lit(DISCOUNT))).alias(f"{c}_taken") for c in classes)))
+    often = counts.where(F.greatest(*(F.col(c) * scale[c] for c in classes)) >= LEAST_PAIRS).orderBy("key").toPandas()
     keys = often["key"].to_numpy(np.int64)
     left, right = keys >> 32, keys & 0xFFFFFFFF
     shared = (before + 0.5) / (before + 0.5).sum()
     word, context, pair = [], [], []
     for c in classes:
-        found = by_word[f"{c}_kinds"].to_numpy(float)
+        found = by_word[c].to_numpy() * kinds_scale[c]
         taken = np.minimum(found, DISCOUNT)
         single = (found - taken + max(taken.sum(), 1) * shared) / max(found.sum(), 1)
-        total = np.maximum(by_left[c].to_numpy(float), 1)
-        rest = np.where(by_left[c] > 0, DISCOUNT * by_left[f"{c}_kinds"].to_numpy(float) / total, 1.0)
-        high = np.maximum(often[c].to_numpy(float) - DISCOUNT, 0) / total[left]
+        total = by_left[c].to_numpy() * scale[c]
+        rest = np.where(total > 0, by_left[f"{c}_taken"].to_numpy() / np.maximum(total, 1e-9), 1.0)
+        high = np.maximum(often[c].to_numpy(float) * scale[c] - DISCOUNT, 0) / np.maximum(total[left], 1e-9)
         word.append(np.log(single))
         context.append(np.log(rest))
         pair.append(np.log(1 + high / (rest[left] * single[right])))
@@ -160,17 +172,19 @@ def _model(vocabulary: np.ndarray, counts: DataFrame, before: np.ndarray) -> Mod
 def train(docs: DataFrame, labels: DataFrame, per_class: int = PER_CLASS) -> Model:
     """A model from labelled documents; `labels` has (doc_id, label), 1 for toxic.
 
-    Each class is counted on equally many documents, at most `per_class`, chosen
-    by a hash of their id; the shared counts cover every document. The test rows
-    among them are kept from the counts to fit the logistic curve.
+    Each class is counted on at most `per_class` documents, chosen by a hash of their
+    id. Words and pairs get entries of their own from `LEAST_COUNT` and `LEAST_PAIRS`
+    occurrences on, in classes made equally large. The shared counts cover every document.
+    The test rows of the sample are kept from the counts to fit the logistic curve.
     """
     chosen, sizes = labelled_sample(docs, labels, per_class)
     counted = chosen.where("NOT test").select("text", "label")
 
     schema = "key long, ordinary long, toxic long"
     total = [F.sum("ordinary").alias("ordinary"), F.sum("toxic").alias("toxic")]
-    frequent = counted.mapInArrow(_count(None), schema).groupBy("key").agg(*total)
-    frequent = stored(frequent.select("key", (F.col("ordinary") + F.col("toxic")).alias("n")).where(f"n >= {LEAST_COUNT}"), "frequent")
+    found = stored(counted.mapInArrow(_count(None), schema).groupBy("key").agg(*total), "words")
+    scale = _even(found.agg(*total).first().asDict())
+    frequent = found.where(F.col("ordinary") * scale["ordinary"] + F.col("toxic") * scale["toxic"] >= LEAST_COUNT)
     # rarer words share one entry
     vocabulary = np.append(np.sort(frequent.select("key").toPandas()["key"].to_numpy(np.int64)), np.iinfo(np.int64).max)
     pairs = stored(counted.mapInArrow(_count(vocabulary), schema).groupBy("key").agg(*total), "pairs")
@@ -186,7 +200,8 @@ def train(docs: DataFrame, labels: DataFrame, per_class: int = PER_CLASS) -> Mod
     y = test["label"].to_numpy(float)
     x = test["evidence"].to_numpy(float)
     if len(x):
-        lower, middle, upper = np.quantile(x, [0.1, 0.5, 0.9])
+        even = [np.quantile(x[y == c], np.linspace(0, 1, 101)) for c in (0, 1) if (y == c).any()]  # as if both classes were equally large
+        lower, middle, upper = np.quantile(np.concatenate(even), [0.1, 0.5, 0.9])
         model.low, model.high = middle - 2 * (middle - lower), middle + 2 * (upper - middle)
     model.slope, model.offset = logistic_fit(np.clip(x, model.low, model.high), y, class_weights(y, sizes))
     return model

@@ -68,5 +68,5 @@ def test_logistic_fit_follows_the_weights():
 
 def test_held_out_documents(spark):
     folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
-    _, _, area = held_out_figures(toxicity_scores(spark, folder), spark.read.parquet(f"{folder}/labels.parquet"), "toxic")
-    assert area > 0.7
+    precision, recall, area = held_out_figures(toxicity_scores(spark, folder), spark.read.parquet(f"{folder}/labels.parquet"), "toxic")
+    assert precision > 0.5 and recall > 0.3 and area > 0.85
