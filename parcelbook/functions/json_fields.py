@@ -10,8 +10,13 @@ Missing field -> SQL NULL kind; JSON null -> kind 'VOID'.
 
 from __future__ import annotations
 
+import json
+from decimal import Decimal
+
+import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from parcelbook.schemas import MONEY_SQL
 
@@ -98,7 +103,46 @@ def timestamp(parsed: Column, name: str) -> Column:
     return F.when(t.rlike(TIMESTAMP_TEXT), t.try_cast("timestamp_ntz"))
 
 
-def canonical(parsed: Column) -> Column:
-    """One JSON text per distinct object: keys sorted, no spaces, escapes
-    decoded, nulls and unknown fields kept."""
-    return F.to_json(parsed)
+def canonical(payload: Column) -> Column:
+    """One JSON text per distinct object: keys sorted, no spaces, escapes decoded,
+    numbers of equal value written alike, nulls and unknown fields kept.
+
+    Only a text with fractions, exponents or very long integers, whose digits a
+    parsed VARIANT may lose, is rewritten outside the JVM."""
+    unquoted = F.regexp_replace(payload, r'"(\\.|[^"\\])*+"', "")
+    rewritten = _exact_json(F.when(unquoted.rlike(r"\d[.eE]|\d{19}|-0"), payload))
+    return F.coalesce(rewritten, F.to_json(parse(payload)))
+
+
+_ESCAPES = {i: f"\\u{i:04X}" for i in range(32)} | {ord(c): "\\" + e for c, e in zip('"\\\b\f\n\r\t', '"\\bfnrt')}
+
+
+def exact_json(value) -> str:
+    """JSON text of a parsed value whose numbers are decimals, in the form that Spark gives."""
+    if isinstance(value, dict):
+        keys = sorted(value, key=lambda k: k.encode("utf-16-be", "surrogatepass"))
+        return "{" + ",".join(f"{exact_json(k)}:{exact_json(value[k])}" for k in keys) + "}"
+    if isinstance(value, list):
+        return "[" + ",".join(map(exact_json, value)) + "]"
+    if isinstance(value, str):
+        return '"' + value.translate(_ESCAPES) + '"'
+    if isinstance(value, Decimal):
+        sign, digits, power = value.as_tuple()
+        text = "".join(map(str, digits)).lstrip("0")
+        power += len(text) - len(text := text.rstrip("0"))
+        # written out up to 40 digits, so that an exponent of a billion stays short
+        plain = text + "0" * power if 0 <= power <= 40 else f"{text}E{power}"
+        return ("-" if sign else "") + plain if text else "0"
+    return json.dumps(value)
+
+
+def _exact_or_none(text: str) -> str | None:
+    try:
+        return exact_json(json.loads(text, parse_float=Decimal, parse_int=Decimal))
+    except (ValueError, ArithmeticError):  # no JSON, or an exponent beyond all decimals
+        return None
+
+
+@F.pandas_udf(StringType())
+def _exact_json(payloads: pd.Series) -> pd.Series:
+    return payloads.map(_exact_or_none, na_action="ignore")

@@ -292,7 +292,7 @@ def canonical_json(spark: SparkSession, tables_dir: str) -> DataFrame:
     rows = S.classify(feeds.courier_feed(spark, tables_dir), "_id").where(
         F.col("reason").isNull() | (F.col("reason") == S.MISSING_KEY)
     )
-    return rows.select("seq", J.canonical(J.parse(F.col("payload"))).alias("canonical")).dropDuplicates(["seq"])
+    return rows.select("seq", J.canonical(F.col("payload")).alias("canonical")).dropDuplicates(["seq"])
 
 
 # -- reports ---------------------------------------------------------------

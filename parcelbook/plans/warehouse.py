@@ -311,9 +311,10 @@ class Warehouse:
         return self.read(folder, HELD_SCHEMA)
 
     def held_report(self) -> DataFrame:
-        """Deliveries waiting for a dimension, with what each lacks."""
-        resolved = X.resolve(self._held(), self.read("couriers", SC.COURIERS), self.read("addresses", SC.ADDRESSES), None)
-        return X.to_held(resolved)
+        """Deliveries waiting for a dimension, with what each lacked when facts were last loaded."""
+        folder = self._cursor_settings(FACTS_DDS).get("held")
+        rows = self.spark.createDataFrame([], SC.HELD) if folder is None else self.read(folder).withColumnRenamed("courier_id", "courier_key")
+        return rows.select(*SC.HELD.fieldNames())
 
     def star_schema_load(
         self, stop_before_cursor: bool = False, facts: bool = True, dimensions: tuple[str, ...] = DIMENSIONS
@@ -413,7 +414,8 @@ class Warehouse:
         if report.appended["fct_deliveries"] == 0 and fresh.isEmpty():
             return report, None  # nothing new resolved and nothing new held
         folder = f"held/{uuid.uuid4().hex[:12]}"
-        resolved.where(~X.is_resolved()).select(*HELD_SCHEMA.fieldNames()).write.parquet(self.path(folder))
+        missing = [F.col(f"{name}_ref").isNull().alias(f"{name}_missing") for name in ("order", "courier", "address")]
+        resolved.where(~X.is_resolved()).select(*HELD_SCHEMA.fieldNames(), *missing).write.parquet(self.path(folder))
         return report, folder
 
     @staticmethod

@@ -91,3 +91,19 @@ def test_near_whole_ratings_and_trailing_newlines_are_invalid(spark):
     parsed = J.with_parsed(spark.createDataFrame(rows, "payload string"), "payload")
     got = parsed.select(J.whole_number(F.col("_v"), "rate").alias("rate"), J.timestamp(F.col("_v"), "t").isNull().alias("no_time")).collect()
     assert [tuple(r) for r in got] == [(None, True), (5, False)]
+
+
+def test_equal_objects_have_one_canonical_text(spark):
+    """Made-up objects; those in a row are equal, those in different rows are not."""
+    long = "123456789012345678901234567890123456789012"
+    groups = [
+        ['{"a":100}', '{"a":1e2}', '{ "a": 100.0 }'], ['{"a":1.5}', '{"a":1.50}', '{"a":15E-1}'], ['{"a":0}', '{"a":-0}', '{"a":0.00}'], ['{"a":"1e2"}'],
+        [f'{{"a":{long}}}', f'{{"a":{long}.0}}'], [f'{{"a":{long[:-1]}3}}'], ['{"a":1e999999}'], ['{"a":0.1}'],
+        ['{"b":"x\\u001f\\n\\"1.5\\\\","a":[1e2,null,true]}', '{"a":[100,null,true],"b":"x\\u001F\\u000a\\"1.5\\\\"}'],
+        ['{"/":"\\u0410\\u007f\\ud83d\\ude00","n":1.0}', '{"n":1,"/":"А\x7f😀"}'],
+    ]
+    rows = [(i, text) for i, group in enumerate(groups) for text in group]
+    found = spark.createDataFrame(rows, "i int, payload string").select("i", J.canonical(F.col("payload")).alias("c")).distinct().collect()
+    assert len(found) == len({r.c for r in found}) == len(groups)
+    read = lambda text: json.loads(text, parse_float=Decimal, parse_int=Decimal)
+    assert all(read(r.c) == read(groups[r.i][0]) for r in found)
