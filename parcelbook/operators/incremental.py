@@ -65,6 +65,10 @@ def new_keys_only(batch: DataFrame, stored_keys: DataFrame, key: str = "object_k
 # read; larger batches use a shuffled anti join.
 MAX_BROADCAST_KEYS = 2_000_000
 
+# Up to this many keys are written into the filter itself, which then also tells
+# Spark which buckets and row groups of the stored table can hold them.
+MAX_LISTED_KEYS = 1_000
+
 
 def absent_keys(
     batch: DataFrame,
@@ -83,11 +87,15 @@ def absent_keys(
     the stored keys directly, a shuffled join that adaptive execution may
     split. ``batch_rows`` is an upper bound on the batch's rows known to the
     caller (such as the width of an id range); without it the batch keys
-    are counted first, so the bound is always checked, never assumed."""
+    are counted first, so the bound is always checked, never assumed. If the
+    stored table is bucketed by ``key``, none of these ways shuffles it."""
     stored_keys = stored.select(F.col(key).alias("_k"))
-    hashes = batch.where(F.col(key).isNotNull()).select(F.xxhash64(key).alias("_h")).distinct()
+    known = batch.where(F.col(key).isNotNull())
+    hashes = known.select(F.xxhash64(key).alias("_h")).distinct()
     rows = batch_rows if batch_rows is not None else hashes.count()
-    if rows <= max_broadcast_keys:
+    if rows <= min(MAX_LISTED_KEYS, max_broadcast_keys):
+        stored_keys = stored_keys.where(F.col("_k").isin([r[0] for r in known.select(key).distinct().collect()]))
+    elif rows <= max_broadcast_keys:
         stored_keys = stored_keys.join(F.broadcast(hashes), F.xxhash64("_k") == F.col("_h"), "left_semi")
     return batch.join(stored_keys.distinct(), F.col(key) == F.col("_k"), "left_anti")
 

@@ -10,7 +10,8 @@ Layers and tables:
   cursors: append-only history of saved positions
 
 Every step reads past its cursor, writes data first and saves its cursor
-last. Appends are anti-joined against the stored keys, so a step that
+last. Staging and dimension tables lie in buckets by their key, facts in
+months. Appends are anti-joined against the stored keys, so a step that
 stopped after writing data and before saving its cursor can simply run
 again: it adds nothing twice and then moves the cursor. A run that finds
 nothing new writes nothing.
@@ -23,6 +24,7 @@ import json
 import time
 import uuid
 from dataclasses import dataclass, field
+from functools import cached_property
 
 from pyspark.sql import DataFrame, DataFrameReader, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -37,6 +39,7 @@ from parcelbook.operators import incremental as I
 from parcelbook.operators import ledger as L
 from parcelbook.operators import staging as S
 from parcelbook.operators.joins import DEFAULT_HOT_SHARE
+from parcelbook.plans.keyed_table import KeyedTable
 from parcelbook.plans.storage import folder_exists, named_folder
 
 STAGED_STORED = StructType(SC.STAGED.fields + [SC.FEED["fetched_at"]])
@@ -61,6 +64,16 @@ DELIVERY_DIMENSIONS = {
 }
 DIMENSIONS = ("couriers", *DELIVERY_DIMENSIONS)
 
+# Tables that take each key once, and lie in buckets by it.
+KEYED = {
+    "stg_couriers": ("object_key", STAGED_STORED),
+    "stg_deliveries": ("object_key", STAGED_STORED),
+    "couriers": ("courier_id", SC.COURIERS),
+    "addresses": ("address", SC.ADDRESSES),
+    "orders": ("id", SC.ORDERS),
+    "deliveries": ("delivery_id", SC.DELIVERIES),
+}
+
 HELD_SCHEMA = StructType(
     [
         SC.FACTS["id"],
@@ -115,10 +128,15 @@ class Warehouse:
         "courier_ledger",
     ]
 
-    def __init__(self, spark: SparkSession, root: str, hot_share: float | None = DEFAULT_HOT_SHARE):
+    def __init__(
+        self, spark: SparkSession, root: str, hot_share: float | None = DEFAULT_HOT_SHARE, key_buckets: int | None = None
+    ):
+        """``key_buckets`` is for a new warehouse: how many buckets its keyed tables get
+        (default: the session's number of shuffle partitions). A stored one keeps its number."""
         self.spark = spark
         self.root = root.rstrip("/")
         self.hot_share = hot_share
+        self._new_buckets = key_buckets
 
     @classmethod
     def named(cls, spark: SparkSession, name: str) -> Warehouse:
@@ -146,6 +164,8 @@ class Warehouse:
 
     def read(self, table: str, schema: StructType | None = None) -> DataFrame:
         """A stored table, or an empty frame of ``schema`` before its first write."""
+        if schema is None and table in KEYED:
+            schema = KEYED[table][1]
         stored = self._stored(table)
         if stored is None:
             if schema is None:
@@ -163,14 +183,50 @@ class Warehouse:
         """Append and return the number of rows written (observed during the
         write itself, so the anti join is not evaluated twice)."""
         obs = Observation(f"rows_{table}")
-        observed = df.observe(obs, F.count(F.lit(1)).alias("n"))
-        self._append(observed, table, partition_by)
+        rows = F.count(F.lit(1)).alias("n")
+        if table in KEYED:
+            keyed = self._keyed(table)
+            keyed.append(keyed.dealt(df).observe(obs, rows))
+        else:
+            self._append(df.observe(obs, rows), table, partition_by)
         return int(obs.get.get("n", 0))
 
+    @cached_property
+    def key_buckets(self) -> int:
+        """The number of buckets of every keyed table, stored before the first of them is written."""
+        stored = self._stored("layout")
+        if stored is not None:
+            return stored.first()[0]
+        buckets = self._new_buckets or int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+        self._append(self.spark.createDataFrame([(buckets,)], "key_buckets int").coalesce(1), "layout")
+        return buckets
+
+    def _keyed(self, table: str) -> KeyedTable:
+        key, schema = KEYED[table]
+        return KeyedTable(self.spark, self.path(table), schema, key, self.key_buckets)
+
     def _unstored(self, rows: DataFrame, table: str, key: str, bound: int | None = None) -> DataFrame:
         """Rows whose key the table does not hold yet; ``bound`` is the most rows there can be."""
         stored = self._stored(table)
-        return rows if stored is None else I.absent_keys(rows, stored, key, bound)
+        if stored is None:
+            return rows
+        return I.absent_keys(rows, self._keyed(table).read() if table in KEYED else stored, key, bound)
+
+    def _unstored_facts(self, facts: DataFrame, months: list[tuple[int, int]], bound: int | None = None) -> DataFrame:
+        """Facts not stored yet, with their partition columns. A fact never changes its
+        month, so only the stored facts of the given months are read."""
+        facts = self._by_month(facts)
+        stored = self._stored("fct_deliveries")
+        if stored is None:
+            return facts
+        return I.absent_keys(facts, stored.where(self._in_months(months, *FACT_PARTITIONS)), "id", bound)
+
+    @staticmethod
+    def _in_months(months: list[tuple[int, int]], year: str, month: str) -> F.Column:
+        due = F.lit(False)
+        for y, m in months:
+            due = due | ((F.col(year) == y) & (F.col(month) == m))
+        return due
 
     def record(self, findings: DataFrame, table: str) -> DataFrame:
         """Append audit findings or rejected rows to a table of their own; returns the table."""
@@ -400,9 +456,7 @@ class Warehouse:
             cands, self.read("couriers", SC.COURIERS), self.read("addresses", SC.ADDRESSES), self.hot_share
         ).checkpoint(eager=True)
         facts = X.to_facts(resolved)
-        self._note_months(facts)
-        facts = self._unstored(facts, "fct_deliveries", "id", bound)
-        facts = self._by_month(facts)
+        facts = self._unstored_facts(facts, self._note_months(facts), bound)
         obs = Observation("facts")
         observed = facts.observe(
             obs, F.count(F.lit(1)).alias("n"), F.collect_set(F.struct("order_year", "order_month")).alias("months")
@@ -441,9 +495,8 @@ class Warehouse:
             self.hot_share, parsed,
         )
         drain = X.bounded_drain(resolved, batch_size)
-        self._note_months(drain.facts)
-        emitted = self._unstored(drain.facts, "fct_deliveries", "id")  # a run that stopped before its cursor has stored some
-        emitted = self._by_month(emitted)
+        # a run that stopped before its cursor has stored some
+        emitted = self._unstored_facts(drain.facts, self._note_months(drain.facts))
         obs = Observation("drained")
         observed = emitted.observe(
             obs, F.count(F.lit(1)).alias("n"), F.collect_set(F.struct("order_year", "order_month")).alias("months")
@@ -497,11 +550,13 @@ class Warehouse:
         schema = StructType(SC.LEDGER.fields)
         return self.read("courier_ledger", schema).select(*SC.LEDGER_COLUMNS)
 
-    def _note_months(self, facts: DataFrame) -> None:
+    def _note_months(self, facts: DataFrame) -> list[tuple[int, int]]:
         """Record the order months of facts before they are stored, so that a
-        stop at any later point still leaves their ledger months due."""
-        months = facts.select(C.settlement_year(F.col("order_ts")).alias("y"), C.settlement_month(F.col("order_ts")).alias("m"))
-        self._mark_months([tuple(r) for r in months.distinct().collect()], settled=False)
+        stop at any later point still leaves their ledger months due; returns them."""
+        periods = facts.select(C.settlement_year(F.col("order_ts")).alias("y"), C.settlement_month(F.col("order_ts")).alias("m"))
+        months = [tuple(r) for r in periods.distinct().collect()]
+        self._mark_months(months, settled=False)
+        return months
 
     def _mark_months(self, months: list[tuple[int, int]], settled: bool) -> None:
         if months:
@@ -522,10 +577,7 @@ class Warehouse:
 
     def ledger_months(self, months: list[tuple[int, int]]) -> DataFrame:
         """The stored ledger rows of the given months; only their partitions are read."""
-        ledger, due = self.ledger(), F.lit(False)
-        for year, month in months:
-            due = due | ((F.col("settlement_year") == year) & (F.col("settlement_month") == month))
-        return ledger.where(due)
+        return self.ledger().where(self._in_months(months, *LEDGER_PARTITIONS))
 
     def settle_months(self, months: list[tuple[int, int]]) -> int:
         """Replace the given ledger months with fresh rows computed from the
@@ -536,12 +588,8 @@ class Warehouse:
         if not self._exists("fct_deliveries"):
             fresh = self.spark.createDataFrame([], SC.LEDGER)
         else:
-            facts = self.read("fct_deliveries")
-            cond = F.lit(False)
-            for y, m in months:
-                cond = cond | ((F.col("order_year") == y) & (F.col("order_month") == m))
-            fresh = L.settle(L.courier_month_stats(facts.where(cond).select(*SC.FACT_COLUMNS)),
-                             self.read("couriers", SC.COURIERS))
+            facts = self.read("fct_deliveries").where(self._in_months(months, *FACT_PARTITIONS))
+            fresh = L.settle(L.courier_month_stats(facts.select(*SC.FACT_COLUMNS)), self.read("couriers", SC.COURIERS))
         rows = self.overwrite_months(fresh, months)
         self._mark_months(sorted(set(months) & set(self.unsettled_months())), settled=True)
         return rows
