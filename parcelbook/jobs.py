@@ -25,6 +25,7 @@ from parcelbook.operators import ledger as L
 from parcelbook.operators import quality as Q
 from parcelbook.operators import reports as R
 from parcelbook.operators import staging as S
+from parcelbook.operators import working_time as WT
 from parcelbook.operators.star import StarSchema
 from parcelbook.plans import periodic as PR
 from parcelbook.plans.storage import fresh_folder
@@ -195,6 +196,12 @@ def payout_rule_gap(spark: SparkSession, tables_dir: str) -> DataFrame:
     return L.payout_rule_gap(star(spark, tables_dir).facts)
 
 
+def hourly_earnings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per courier and month: the reward per hour under way, counting overlapping orders once, and how many ran at once."""
+    s = star(spark, tables_dir)
+    return WT.hourly_earnings(s.facts, s.couriers)
+
+
 def courier_month_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per courier and order month: exact counts and sums the ledger is computed from."""
     stats = L.courier_month_stats(star(spark, tables_dir).facts)
