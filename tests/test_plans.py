@@ -79,6 +79,7 @@ def large_feeds(spark, tmp_path):
     "job",
     [
         jobs.repeated_order_deliveries,
+        jobs.approx_hot_addresses,
     ],
 )
 def test_large_feeds_are_not_broadcast(spark, large_feeds, job):
