@@ -81,6 +81,7 @@ def large_feeds(spark, tmp_path):
         jobs.repeated_order_deliveries,
         jobs.approx_hot_addresses,
         jobs.courier_late_arrival,
+        jobs.resolve_fact_keys,
     ],
 )
 def test_large_feeds_are_not_broadcast(spark, large_feeds, job):
