@@ -8,8 +8,10 @@ from hashlib import md5
 import pytest
 
 from parcelbook import jobs
+from parcelbook.operators import dimensions as D
 from parcelbook.operators import ledger as L
 from parcelbook.operators import quality as Q
+from parcelbook.operators import staging as S
 from parcelbook.schemas import FACTS
 
 from helpers import data_dir, delivery, feed
@@ -59,6 +61,12 @@ def test_fact_key_audit_reports_planted_faults(spark):
     assert found == [(2, "courier_id", 99), (3, "address_id", 700), (3, "order_id", 7)]
 
 
+def test_delivery_dimension_shuffles_only_its_columns(spark, tmp_path):
+    S.parse_deliveries(S.stage_deliveries(feed(spark, [delivery("o1")]))).write.parquet(str(tmp_path / "parsed"))
+    plan = _plan(D.dim_deliveries(spark.read.parquet(str(tmp_path / "parsed"))))
+    assert "address" not in plan and "courier_id" not in plan
+
+
 @pytest.fixture
 def large_feeds(spark, tmp_path):
     """A folder with two feeds of made-up rows, both too large to be broadcast."""
