@@ -12,6 +12,7 @@ from parcelbook.operators import dimensions as D
 from parcelbook.operators import ledger as L
 from parcelbook.operators import quality as Q
 from parcelbook.operators import staging as S
+from parcelbook.plans.warehouse import Warehouse
 from parcelbook.schemas import FACTS
 
 from helpers import data_dir, delivery, feed
@@ -94,3 +95,9 @@ def large_feeds(spark, tmp_path):
 )
 def test_large_feeds_are_not_broadcast(spark, large_feeds, job):
     assert "BroadcastExchange" not in _plan(job(spark, large_feeds))
+
+
+def test_stored_texts_are_compressed_with_zstd(spark, tmp_path):
+    Warehouse(spark, str(tmp_path), key_buckets=2).stage_batch(feed(spark, [delivery("o1")]), "deliveries")
+    files = [f.name for f in (tmp_path / "stg_deliveries").glob("*.parquet")]
+    assert files and all(".zstd." in name for name in files)
