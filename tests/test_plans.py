@@ -9,6 +9,7 @@ import pytest
 
 from parcelbook import jobs
 from parcelbook.operators import dimensions as D
+from parcelbook.operators import incremental as I
 from parcelbook.operators import ledger as L
 from parcelbook.operators import quality as Q
 from parcelbook.operators import staging as S
@@ -101,3 +102,10 @@ def test_stored_texts_are_compressed_with_zstd(spark, tmp_path):
     Warehouse(spark, str(tmp_path), key_buckets=2).stage_batch(feed(spark, [delivery("o1")]), "deliveries")
     files = [f.name for f in (tmp_path / "stg_deliveries").glob("*.parquet")]
     assert files and all(".zstd." in name for name in files)
+
+
+def test_new_keys_are_found_with_one_shuffle_of_the_payloads(spark, large_feeds):
+    new = I.batch_new_keys(spark.read.parquet(f"{large_feeds}/delivery_feed.parquet"), dt.datetime(2023, 1, 2))
+    plan = _plan(new)
+    assert "hashpartitioning(seq" not in plan and "SortMergeJoin" not in plan
+    assert new.count() == 3000 - 24 * 60  # one row landed per minute
