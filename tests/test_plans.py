@@ -12,6 +12,7 @@ from parcelbook.operators import dimensions as D
 from parcelbook.operators import incremental as I
 from parcelbook.operators import ledger as L
 from parcelbook.operators import quality as Q
+from parcelbook.operators import reports as R
 from parcelbook.operators import staging as S
 from parcelbook.plans.warehouse import Warehouse
 from parcelbook.schemas import FACTS
@@ -109,3 +110,17 @@ def test_new_keys_are_found_with_one_shuffle_of_the_payloads(spark, large_feeds)
     plan = _plan(new)
     assert "hashpartitioning(seq" not in plan and "SortMergeJoin" not in plan
     assert new.count() == 3000 - 24 * 60  # one row landed per minute
+
+
+def test_hot_addresses_read_the_facts_once(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(row):
+        read.add(1)
+        return row
+
+    facts = spark.createDataFrame(spark.sparkContext.parallelize([(1,)] * 9 + [(2,)], 2).map(counted), "address_id bigint")
+    addresses = spark.createDataFrame([(1, "a"), (2, "b")], "id bigint, address string")
+    found = R.hot_addresses(facts, addresses, share=0.5).collect()
+    assert [tuple(r) for r in found] == [(1, "a", 9.0)]
+    assert read.value == 10
