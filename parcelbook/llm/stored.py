@@ -5,16 +5,6 @@ A stored table lies in the shared folder that the session names in
 to the planner.
 """
 
-from __future__ import annotations
+from parcelbook.plans.storage import stored
 
-from pyspark.sql import DataFrame
-
-from parcelbook.plans.storage import fresh_folder
-
-
-def stored(df: DataFrame, label: str) -> DataFrame:
-    """The same rows, computed now and read from Parquet afterwards."""
-    spark = df.sparkSession
-    folder = fresh_folder(spark, label)
-    df.write.parquet(folder)
-    return spark.read.schema(df.schema).parquet(folder)
+__all__ = ["stored"]

@@ -4,9 +4,11 @@ data and cursor, late couriers, late orders and emptied months.
 All payloads here are made up for the tests."""
 
 import datetime as dt
+import glob
 import json
 import uuid
 from decimal import Decimal
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import functions as F
@@ -41,6 +43,20 @@ def test_full_run_then_replay_is_a_noop(spark, wh):
     assert wh.positions() == positions
 
 
+@pytest.fixture
+def uncompressed(spark):
+    """Counts the row-wise copies, which Spark does not compress, in the session's checkpoint folder."""
+    folder = urlparse(spark.sparkContext.getCheckpointDir()).path
+    return lambda: len(glob.glob(f"{folder}/**/rdd-*", recursive=True))
+
+
+def test_a_run_writes_no_uncompressed_copies(spark, wh, uncompressed):
+    before = uncompressed()
+    wh.run(feed(spark, COURIERS[:1]), feed(spark, DELIVERIES))
+    assert uncompressed() == before
+    assert sorted_rows(wh.facts(), "id") == [(1,), (3,)]
+
+
 def test_stop_before_cursor_then_rerun_adds_no_duplicates(spark, wh):
     cf, df = feed(spark, COURIERS), feed(spark, DELIVERIES)
     with pytest.raises(StopBeforeCursor):
