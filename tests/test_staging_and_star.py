@@ -85,3 +85,11 @@ def test_missing_dimensions_hold_facts(spark):
     assert sorted_rows(facts, "id") == [(1,)]
     held = sorted_rows(s.held, "id", "order_missing", "courier_missing", "address_missing")
     assert held == [(2, False, True, False), (3, False, True, False), (4, False, False, True), (5, True, False, False)]
+
+
+def test_keys_are_found_without_the_payloads(spark):
+    f = feed(spark, [delivery("o1"), delivery("o2"), delivery("o1", total=7)])
+    keys = S.stage_deliveries(f).select("id", "object_key")
+    shuffled = keys._jdf.queryExecution().optimizedPlan().toString().split("Aggregate")[1].splitlines()[0]
+    assert "fetched_at" not in shuffled and "object_value" not in shuffled
+    assert sorted_rows(keys) == [(1, "o1"), (2, "o2")]
