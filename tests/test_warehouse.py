@@ -57,6 +57,15 @@ def test_a_run_writes_no_uncompressed_copies(spark, wh, uncompressed):
     assert sorted_rows(wh.facts(), "id") == [(1,), (3,)]
 
 
+def test_drained_facts_are_written_compressed(spark, wh, uncompressed):
+    wh.staging_run(feed(spark, COURIERS[:1]), feed(spark, DELIVERIES))
+    wh.star_schema_load(facts=False)
+    before = uncompressed()
+    wh.drain_facts(batch_size=1)
+    assert uncompressed() == before
+    assert sorted_rows(wh.facts(), "id") == [(1,)] and sorted_rows(wh.held_batch(), "id", "courier_key") == [(2, "c2")]
+
+
 def test_stop_before_cursor_then_rerun_adds_no_duplicates(spark, wh):
     cf, df = feed(spark, COURIERS), feed(spark, DELIVERIES)
     with pytest.raises(StopBeforeCursor):
