@@ -66,6 +66,16 @@ def test_drained_facts_are_written_compressed(spark, wh, uncompressed):
     assert sorted_rows(wh.facts(), "id") == [(1,)] and sorted_rows(wh.held_batch(), "id", "courier_key") == [(2, "c2")]
 
 
+def test_replay_reports_added_and_removed_rows(spark, wh, uncompressed):
+    wh.run(feed(spark, COURIERS), feed(spark, DELIVERIES[:2]))
+    before = uncompressed()
+    changes = wh.replay_changes(feed(spark, COURIERS), feed(spark, DELIVERIES)).collect()
+    found = {r.table_name: (r.rows_added, r.rows_removed) for r in changes}
+    assert found["fct_deliveries"] == (1, 0) and found["couriers"] == (0, 0)
+    assert found["courier_ledger"] == (1, 0)
+    assert uncompressed() == before
+
+
 def test_stop_before_cursor_then_rerun_adds_no_duplicates(spark, wh):
     cf, df = feed(spark, COURIERS), feed(spark, DELIVERIES)
     with pytest.raises(StopBeforeCursor):
