@@ -93,6 +93,11 @@ def test_near_whole_ratings_and_trailing_newlines_are_invalid(spark):
     assert [tuple(r) for r in got] == [(None, True), (5, False)]
 
 
+def test_numbers_are_typed_with_one_look_at_their_kind(spark):
+    assert str(J.decimal(F.col("_v"), "sum")).count("schema_of_variant") == 1
+    assert str(J.whole_number(F.col("_v"), "rate")).count("schema_of_variant") <= 2
+
+
 def test_equal_objects_have_one_canonical_text(spark):
     """Made-up objects; those in a row are equal, those in different rows are not."""
     long = "123456789012345678901234567890123456789012"
